@@ -61,23 +61,33 @@ def read_delimited(
     types: Mapping[str, str] | None = None,
     default_type: str = "string",
     infer: bool = False,
+    widen_integers: bool = True,
     lineage: str | None = None,
 ) -> DataFrame:
     """Read delimited text (plain or ``.gz``; a file, directory, glob or list) as one table.
 
-    ``types`` maps source column names to Spark type names; other columns get ``default_type``
-    (or the inferred type when ``infer``). With a header, every file's header must match the first
-    one unless the dialect is ``positional``. ``lineage`` names a column that receives each row's
-    file location.
+    ``types`` maps source column names to Spark type names and is applied with ``try_cast``
+    (malformed values become NULL); other columns get ``default_type``. With ``infer`` the other
+    columns get Spark's inferred types instead, at the cost of an extra pass over the input, and
+    inferred 32-bit integers are widened to long unless ``widen_integers`` is off. With a header,
+    every file's header must match the first one unless the dialect is ``positional``. ``lineage``
+    names a column that receives each row's file location.
     """
     paths = _paths(paths)
     types = dict(types or {})
     opts = dialect.reader_options()
     if infer:
         inferred = spark.read.options(**opts).option("inferSchema", "true").csv(paths).schema
-        schema = inferred if dialect.header else T.StructType(
-            [T.StructField(n, f.dataType) for n, f in zip(dialect.names, inferred.fields)]
-        )
+        names = list(dialect.names) if not dialect.header else [f.name for f in inferred.fields]
+        fields = []
+        for n, f in zip(names, inferred.fields):
+            t = f.dataType
+            if n in types:
+                t = T.StringType()
+            elif widen_integers and isinstance(t, T.IntegerType):
+                t = T.LongType()
+            fields.append(T.StructField(n, t))
+        schema = T.StructType(fields)
     else:
         names = header_names(spark, paths, dialect)
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -91,7 +101,7 @@ def read_delimited(
         if want is None or (want == "string" and isinstance(f.dataType, T.StringType)):
             cols.append(qcol(f.name))
         else:
-            cols.append(typed(qcol(f.name).cast("string"), want, dialect.nan).alias(f.name))
+            cols.append(typed(qcol(f.name), want, dialect.nan).alias(f.name))
     if lineage:
         cols.append(F.col("_metadata.file_path").alias(lineage))
     return df.select(*cols)

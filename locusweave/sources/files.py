@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import fnmatch
 import gzip
-import io
+import sys
 import tarfile
 from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote, urlparse
@@ -22,6 +22,14 @@ from locusweave.functions.fields import decoded_file_name
 from locusweave.sources.delimited import qcol, read_delimited, typed
 from locusweave.sources.dialect import Dialect
 
+try:
+    from pyspark import cloudpickle
+
+    # Executor-side functions of this module travel by value, so tasks need no installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 
 def open_location(location: str):
     """Open a file location (``file:`` URI, plain path, or any filesystem pyarrow knows) for reading."""
@@ -119,6 +127,22 @@ LINE_SCHEMA = T.StructType(
 )
 
 
+def _lines(stream, chunk: int = 1 << 20) -> Iterator[str]:
+    """Decoded lines of a binary stream without their terminators (works on non-seekable streams)."""
+    rest = b""
+    while True:
+        block = stream.read(chunk)
+        if not block:
+            break
+        block = rest + block
+        pieces = block.split(b"\n")
+        rest = pieces.pop()
+        for p in pieces:
+            yield (p[:-1] if p.endswith(b"\r") else p).decode("utf-8")
+    if rest:
+        yield (rest[:-1] if rest.endswith(b"\r") else rest).decode("utf-8")
+
+
 def _tar_lines(member_glob: str, batch_rows: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -133,10 +157,9 @@ def _tar_lines(member_glob: str, batch_rows: int):
                         stream = tar.extractfile(member)
                         if name.endswith(".gz"):
                             stream = gzip.open(stream)
-                        text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
                         buf: list[tuple] = []
-                        for i, line in enumerate(text, start=1):
-                            buf.append((location, name, i, line.rstrip("\r\n") if line.endswith("\n") else line))
+                        for i, raw_line in enumerate(_lines(stream), start=1):
+                            buf.append((location, name, i, raw_line))
                             if len(buf) >= batch_rows:
                                 yield pd.DataFrame(buf, columns=["archive", "member", "line_no", "line"])
                                 buf = []
