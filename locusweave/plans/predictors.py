@@ -46,21 +46,19 @@ CHROM_CANDIDATES = ("#chr", "chr")
 POS_CANDIDATES = ("pos[1-based]", "pos_1_based", "pos")
 
 
-def read_predictor_release(
-    spark: SparkSession,
-    paths: str | Sequence[str],
+def conform_predictor_release(
+    df: DataFrame,
     name_style: str = "brackets_trim",
     types: dict | None = None,
     exclude_chromosomes: Sequence[str] = (),
 ) -> DataFrame:
-    """Read the release with one schema for the whole table and conform it.
+    """Clean names and conform the locus columns of the raw (all-text) release; works on streams too.
 
     Names are rewritten in ``name_style``; then the chromosome, position and allele columns become
     ``chromosome`` (one leading ``chr`` removed), ``start`` (long), ``reference``, ``alternate`` in
     place. Every other column keeps its source text, except the declared numeric ones.
     """
-    raw = read_delimited(spark, paths, RELEASE_DIALECT)
-    df = sanitize_columns(raw, name_style)
+    df = sanitize_columns(df, name_style)
     want = dict(RELEASE_TYPES)
     want.update(types or {})
     chrom = first_present(df.columns, CHROM_CANDIDATES, "chromosome")
@@ -75,6 +73,18 @@ def read_predictor_release(
     return out
 
 
+def read_predictor_release(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    name_style: str = "brackets_trim",
+    types: dict | None = None,
+    exclude_chromosomes: Sequence[str] = (),
+) -> DataFrame:
+    """Read the release with one schema for the whole table and conform it (one scan, no shuffle)."""
+    raw = read_delimited(spark, paths, RELEASE_DIALECT)
+    return conform_predictor_release(raw, name_style, types, exclude_chromosomes)
+
+
 def predictor_variant_load(
     spark: SparkSession, paths: str | Sequence[str], out: str, name_style: str = "brackets_trim"
 ) -> DataFrame:
