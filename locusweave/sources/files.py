@@ -86,7 +86,8 @@ def union_files_by_name(
     Files are grouped by their header line and each group is read with one scan, never one scan per
     file; a column absent from a group is NULL for its rows. ``key_column`` receives the first group
     of ``key_pattern`` matched against the decoded file name (``""`` when it does not match).
-    Output columns follow their first appearance across groups, ordered by each group's first file.
+    Output columns follow their first appearance across groups, taking the group with the most files
+    first (ties: the group whose first file sorts first).
     """
     groups = (
         file_headers(list_files(spark, path, glob))
@@ -96,7 +97,7 @@ def union_files_by_name(
     )
     if not groups:
         raise ValueError(f"no files matching {glob!r} under {path}")
-    groups = sorted(groups, key=lambda r: r["paths"][0])
+    groups = sorted(groups, key=lambda r: (-len(r["paths"]), r["paths"][0]))
     parts = []
     order: list[str] = []
     for g in groups:
