@@ -104,3 +104,22 @@ def test_cross_source_presence_and_rare_damaging(spark):
     pop = spark.createDataFrame([("1", 1, "A", "G", 0.01), ("1", 2, "C", "T", None)], loc + ", gnomad41_genome_AF double")
     rare = [tuple(r) for r in an.rare_damaging_variants(cons, pop).collect()]
     assert rare == [("1", 2, "C", "T", 4, None)]
+
+
+def test_approximate_summaries_within_bounds(spark, data_dir):
+    n = spark.read.parquet(f"{data_dir}/sf0.01/nsfp_variant.parquet").select(
+        F.regexp_replace("chr", "^chr", "").alias("chromosome"), F.col("pos_1_based").alias("start"),
+        F.col("ref").alias("reference"), F.col("alt").alias("alternate"), "CADD_phred",
+    )
+    exact = {r["chromosome"]: r["n"] for r in n.groupBy("chromosome").agg(F.count_distinct("start", "reference", "alternate").alias("n")).collect()}
+    for r in an.approx_distinct_loci(n).collect():
+        assert abs(r["n_distinct_approx"] - exact[r["chromosome"]]) <= 0.05 * exact[r["chromosome"]]
+    values = {}
+    for r in n.where(F.col("CADD_phred").isNotNull()).select("chromosome", "CADD_phred").collect():
+        values.setdefault(r["chromosome"], []).append(r["CADD_phred"])
+    for r in an.approx_score_quantiles(n).collect():
+        v = sorted(values[r["chromosome"]])
+        for q, name in ((0.5, "q50"), (0.9, "q90"), (0.99, "q99")):
+            k = next(i for i, x in enumerate(v) if (i + 1) >= q * len(v))
+            got = v.index(r[name])
+            assert abs(got - k) <= max(1, 0.01 * len(v)) or r[name] == v[k]
