@@ -108,3 +108,14 @@ def flatten_newlines(df: DataFrame) -> DataFrame:
         else:
             cols.append(qcol(f.name).alias(name))
     return df.select(*cols)
+
+
+def filter_taxon(df: DataFrame, tax_id: int = 9606, column: str | None = None) -> DataFrame:
+    """Keep one organism (``#tax_id`` or ``tax_id``, compared as a number)."""
+    col = column or ("#tax_id" if "#tax_id" in df.columns else "tax_id")
+    return df.where(qcol(col).cast("string").try_cast("long") == F.lit(int(tax_id)))
+
+
+def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Keep rows that have a value in ``column``."""
+    return df.where(qcol(column).isNotNull())

@@ -38,7 +38,9 @@ def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFram
         new = step.join(closure, ["node", "ancestor"], "left_anti").checkpoint()
         if new.isEmpty():
             break
-        closure = closure.unionByName(new).checkpoint()
+        # The closure is a union of checkpointed rounds, so its lineage stays shallow without
+        # rewriting the whole closure every round.
+        closure = closure.unionByName(new)
         frontier = new
         depth += 1
     return closure

@@ -49,7 +49,8 @@ def clinical_labels(clinical: DataFrame) -> DataFrame:
 def pathogenicity_classifier(
     clinical: DataFrame, consensus: DataFrame, population: DataFrame, holdout: float = 0.2, seed: int = 7
 ) -> tuple[DataFrame, dict]:
-    """Train on labelled loci (a seeded hold-out is kept for evaluation) and score every locus.
+    """Train on labelled loci (a hold-out chosen by a hash of the locus, so retried tasks agree) and
+    score every locus.
 
     Returns (scores, metrics): scores has the locus, ``label`` (NULL when unlabelled), ``split``
     (train, test or unlabelled), ``p_pathogenic`` and ``prediction``.
@@ -59,7 +60,7 @@ def pathogenicity_classifier(
     data = data.withColumn(
         "split",
         F.when(F.col("label").isNull(), F.lit("unlabelled"))
-        .when(F.rand(seed) < F.lit(holdout), F.lit("test"))
+        .when(F.pmod(F.xxhash64(*LOCUS, F.lit(seed)), F.lit(1000)) < F.lit(int(holdout * 1000)), F.lit("test"))
         .otherwise(F.lit("train")),
     )
     imputed = [f + "_i" for f in FEATURES]

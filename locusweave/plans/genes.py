@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from locusweave.functions.fields import parse_gene_key, parse_tagged_lists, split_multivalue
 from locusweave.operators.columns import (
     backfill_by_key,
+    filter_taxon,
     flatten_newlines,
     nullify_token,
     rebuild,
@@ -77,9 +78,8 @@ GENE_INFO_TYPES = {"tax_id": "bigint", "#tax_id": "bigint", "GeneID": "bigint",
 def gene_info_load(spark: SparkSession, path: str, out: str, tax_id: int = 9606) -> DataFrame:
     """The gene catalogue for one organism ('-' is null), synonyms unpacked into ``alias``."""
     df = read_delimited(spark, path, TSV.but(null="-"), types=GENE_INFO_TYPES)
-    tax = first_present(df.columns, ("#tax_id", "tax_id"), "taxon")
     loaded = rebuild(
-        df.where(qcol(tax) == F.lit(tax_id)),
+        filter_taxon(df, tax_id),
         drop=("Synonyms",),
         append=[("alias", split_multivalue("Synonyms", "|"))],
     )
@@ -115,6 +115,16 @@ def cancer_census_load(spark: SparkSession, path: str, out: str, sep: str = "com
     return read_back(spark, out)
 
 
+def predictor_gene_load(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """The gene-level predictor release ('.' is null): ``chr`` becomes ``chromosome`` (one leading
+    ``chr`` removed), names get the bracket style (``P(HI)`` -> ``P[HI]``), types are inferred."""
+    df = read_delimited(spark, path, TSV.but(null="."), types={"chr": "string"}, infer=True)
+    df = rebuild(df, replace={"chr": ("chromosome", chromosome_col("chr"))})
+    loaded = sanitize_columns(df, "brackets")
+    write_single_file(loaded, out)
+    return read_back(spark, out)
+
+
 def copy_table(
     spark: SparkSession,
     path: str,

@@ -15,11 +15,12 @@ def protein_llr_union_load(spark: SparkSession, path: str, out: str, glob: str =
     """Stack many small ``<id>_LLR.csv`` files aligning columns by name, tagging rows with
     ``uniprot_id`` (the file name without ``_LLR.csv``, decoded, spaces and ``+`` kept).
 
-    One scan per distinct header, not per file; ``pos`` long, ``wt`` text, score columns double.
+    One scan per distinct header, not per file; ``pos`` long, ``wt`` text, score columns double and
+    sorted by name after ``pos`` and ``wt``.
     """
     df = union_files_by_name(
         spark, path, glob, CSV.but(null="."), types={"pos": "bigint", "wt": "string"}, default_type="double",
-        key_column="uniprot_id", key_pattern=r"^(.*)_LLR\.csv$",
+        key_column="uniprot_id", key_pattern=r"^(.*)_LLR\.csv$", leading=("pos", "wt"),
     )
     write_parallel(df, out)
     return read_back(spark, out)

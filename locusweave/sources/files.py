@@ -80,14 +80,16 @@ def union_files_by_name(
     default_type: str = "string",
     key_column: str | None = None,
     key_pattern: str | None = None,
+    leading: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Stack many small files whose columns differ in order and presence, aligning by name.
 
     Files are grouped by their header line and each group is read with one scan, never one scan per
     file; a column absent from a group is NULL for its rows. ``key_column`` receives the first group
     of ``key_pattern`` matched against the decoded file name (``""`` when it does not match).
-    Output columns follow their first appearance across groups, taking the group with the most files
-    first (ties: the group whose first file sorts first).
+    With ``leading``, output columns are those names first and every other column sorted by name, so
+    the layout does not depend on which files arrive; otherwise columns follow their first appearance,
+    taking the group with the most files first (ties: the group whose first file sorts first).
     """
     groups = (
         file_headers(list_files(spark, path, glob))
@@ -111,6 +113,8 @@ def union_files_by_name(
     out = parts[0]
     for df in parts[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
+    if leading is not None:
+        order = [c for c in leading if c in order] + sorted(c for c in order if c not in leading)
     types = dict(types or {})
     cols = [typed(qcol(c), types.get(c, default_type), dialect.nan).alias(c) for c in order]
     if key_column:
