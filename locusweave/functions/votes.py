@@ -76,3 +76,56 @@ def lof_label_verdict(flags: Column | str, preds: Column | str, flag_array: Colu
     n_d = F.size(F.filter(voters, lambda x: x.contains("Dominant") | x.contains("Recessive")))
     n_t = F.size(F.filter(voters, lambda x: x.contains("Tolerant") & ~x.contains("|")))
     return _verdict(f, preds_c, n_d, n_t)
+
+
+# Both vote counts travel in one long: damaging votes in the low bits, non-damaging votes shifted by
+# this factor, so counting needs no per-element struct.
+_PACK = 1 << 24
+
+
+def vote_counts(voters: Column, damaging, tolerated) -> Column:
+    """One pass over the voters, both counts packed in one long (see ``unpack_counts``).
+
+    ``damaging``/``tolerated`` map an element Column to a boolean Column. Materialise the result in
+    its own projection before unpacking, so the pass runs once.
+    """
+    zero = F.lit(0).cast("long")
+    return F.aggregate(
+        voters,
+        zero,
+        lambda acc, x: acc
+        + F.when(damaging(x), F.lit(1).cast("long")).otherwise(zero)
+        + F.when(tolerated(x), F.lit(_PACK).cast("long")).otherwise(zero),
+    )
+
+
+def unpack_counts(packed: Column) -> tuple[Column, Column]:
+    """(damaging, non-damaging) vote counts from a packed long."""
+    return F.pmod(packed, F.lit(_PACK)), F.floor(packed / F.lit(_PACK))
+
+
+def code_vote_counts(flag_array: Column, pred_array: Column) -> Column:
+    """Packed vote counts of a letter-code predictor, from already split flags and predictions."""
+    voters = canonical_voters(flag_array, pred_array, fallback_all=True)
+    return vote_counts(voters, lambda x: x.isin(*DAMAGING_CODES), lambda x: x.isin(*TOLERATED_CODES))
+
+
+def lof_vote_counts(flag_array: Column, pred_array: Column) -> Column:
+    """Packed vote counts of the loss-of-function labels, from already split flags and predictions."""
+    voters = canonical_voters(flag_array, pred_array, fallback_all=False)
+    return vote_counts(
+        voters,
+        lambda x: x.contains("Dominant") | x.contains("Recessive"),
+        lambda x: x.contains("Tolerant") & ~x.contains("|"),
+    )
+
+
+def verdict_from_counts(packed: Column) -> Column:
+    """Damage / NonDamage / NULL from packed counts; NULL (a NULL input) gives NULL."""
+    d, t = unpack_counts(packed)
+    return (
+        F.when(packed.isNull(), F.lit(None).cast("string"))
+        .when((d > t) | ((d == t) & (d > 0)), F.lit("Damage"))
+        .when(t > d, F.lit("NonDamage"))
+        .otherwise(F.lit(None).cast("string"))
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusweave.functions.votes import lof_label_verdict, prediction_code_verdict, split_flags
+from locusweave.functions.votes import code_vote_counts, lof_vote_counts, split_flags, verdict_from_counts
 from locusweave.sources.delimited import qcol
 
 FLAG_COLUMN = "VEP_canonical"
@@ -36,19 +36,26 @@ def voting_predictors(
     return [c for c in columns if "_pred" in c and c not in ignored]
 
 
-def _with_flags(df: DataFrame, flag: str) -> DataFrame:
-    return df.withColumn(_FLAGS, split_flags(qcol(flag)))
+def _staged_verdicts(df: DataFrame, predictors: Sequence[str], flag: str, lof: str) -> tuple[DataFrame, list]:
+    """Stack the vote computation in projections that each evaluate a sub-expression once.
 
-
-def _verdicts(columns: Sequence[str], flag: str, lof: str) -> list[tuple[str, Column]]:
+    1. split the flag vector and every predictor vector;
+    2. count damaging and non-damaging votes per predictor in one pass (packed in a long, NULL on
+       NULL input);
+    3. verdicts are then cheap expressions over the materialised counts.
+    Each stage's outputs are referenced several times by the next, so the optimizer keeps the stages.
+    """
+    split_cols = [F.split(qcol(flag), ";", -1).alias(_FLAGS)]
+    split_cols += [F.split(qcol(p).cast("string"), ";", -1).alias(f"__p{i}") for i, p in enumerate(predictors)]
+    staged = df.select("*", *split_cols)
     fa = F.col(_FLAGS)
-    out = []
-    for c in columns:
-        if c == lof:
-            out.append((c, lof_label_verdict(qcol(flag), qcol(c), flag_array=fa)))
-        else:
-            out.append((c, prediction_code_verdict(qcol(flag), qcol(c), flag_array=fa)))
-    return out
+    counts = []
+    for i, p in enumerate(predictors):
+        pa = F.col(f"__p{i}")
+        c = lof_vote_counts(fa, pa) if p == lof else code_vote_counts(fa, pa)
+        counts.append(F.when(fa.isNull() | pa.isNull(), F.lit(None).cast("long")).otherwise(c).alias(f"__c{i}"))
+    staged = staged.select(*[qcol(c) for c in df.columns], *counts)
+    return staged, [(p, verdict_from_counts(F.col(f"__c{i}"))) for i, p in enumerate(predictors)]
 
 
 def damage_consensus(
@@ -60,10 +67,9 @@ def damage_consensus(
 ) -> DataFrame:
     """Append the consensus column; per-predictor verdicts are computed but not kept."""
     predictors = voting_predictors(df.columns, lof, ignored)
-    verdicts = F.array(*[v for _, v in _verdicts(predictors, flag, lof)])
-    staged = _with_flags(df, flag).withColumn("__verdicts", verdicts)
-    n_damage = F.size(F.filter(F.col("__verdicts"), lambda v: v == F.lit("Damage")))
-    n_voted = F.size(F.filter(F.col("__verdicts"), lambda v: v.isNotNull()))
+    staged, verdicts = _staged_verdicts(df, predictors, flag, lof)
+    n_damage = sum((F.when(v == F.lit("Damage"), 1).otherwise(0) for _, v in verdicts), F.lit(0))
+    n_voted = sum((F.when(v.isNotNull(), 1).otherwise(0) for _, v in verdicts), F.lit(0))
     consensus = F.concat(n_damage.cast("string"), F.lit("_"), n_voted.cast("string"))
     return staged.select(*[qcol(c) for c in df.columns], consensus.alias(out))
 
@@ -76,10 +82,9 @@ def predictor_verdicts(
 ) -> DataFrame:
     """One row per (input row, voting predictor): columns predictor and verdict (NULL for no vote)."""
     predictors = voting_predictors(df.columns, lof, ignored)
-    pairs = F.array(
-        *[F.struct(F.lit(name).alias("predictor"), v.alias("verdict")) for name, v in _verdicts(predictors, flag, lof)]
-    )
-    return _with_flags(df, flag).select(F.inline(pairs))
+    staged, verdicts = _staged_verdicts(df, predictors, flag, lof)
+    pairs = F.array(*[F.struct(F.lit(name).alias("predictor"), v.alias("verdict")) for name, v in verdicts])
+    return staged.select(F.inline(pairs))
 
 
 def consensus_damage_count(c: Column | str = CONSENSUS_COLUMN) -> Column:
