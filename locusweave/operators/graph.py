@@ -11,38 +11,46 @@ from pyspark.sql import functions as F
 from locusweave.session import work_root
 
 
-def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
+def ancestor_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Every (node, ancestor, distance) reachable over ``edges`` (columns child, parent).
 
-    Breadth-first and semi-naive: each round extends only the pairs first found in the previous
-    round, so ``distance`` is the fewest edges. A node is never its own ancestor, and cycles end.
+    Path doubling: each round joins the closure with itself and keeps the fewest edges per pair, so
+    after round k every pair within 2**k edges has its shortest distance. An ontology of depth D
+    needs about log2(D) + 1 rounds. A node is never its own ancestor, and cycles end. A round stops
+    the loop when neither the pair count nor the distance total changes (pairs are only added and
+    distances only shrink, so equal totals mean no change).
     """
     work_root(edges.sparkSession)
-    e = edges.select("child", "parent").where(F.col("child").isNotNull() & F.col("parent").isNotNull()).distinct()
-    e = e.checkpoint()
-    frontier = (
-        e.where(F.col("child") != F.col("parent"))
-        .select(F.col("child").alias("node"), F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
+    e = edges.select("child", "parent").where(
+        F.col("child").isNotNull() & F.col("parent").isNotNull() & (F.col("child") != F.col("parent"))
+    )
+    closure = (
+        e.groupBy(F.col("child").alias("node"), F.col("parent").alias("ancestor"))
+        .agg(F.lit(1).alias("distance"))
         .checkpoint()
     )
-    closure = frontier
-    depth = 1
-    while max_depth is None or depth < max_depth:
-        step = (
-            frontier.join(e, frontier["ancestor"] == e["child"])
-            .select(frontier["node"], e["parent"].alias("ancestor"), (frontier["distance"] + 1).alias("distance"))
+    stats = closure.agg(F.count(F.lit(1)), F.sum("distance")).head()
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        a, b = closure.alias("a"), closure.alias("b")
+        longer = a.join(b, F.col("a.ancestor") == F.col("b.node")).select(
+            F.col("a.node").alias("node"),
+            F.col("b.ancestor").alias("ancestor"),
+            (F.col("a.distance") + F.col("b.distance")).alias("distance"),
+        )
+        merged = (
+            closure.unionByName(longer)
             .where(F.col("node") != F.col("ancestor"))
-            .select("node", "ancestor", "distance")
-            .distinct()
+            .groupBy("node", "ancestor")
+            .agg(F.min("distance").alias("distance"))
+            .checkpoint()
         )
-        new = step.join(closure, ["node", "ancestor"], "left_anti").checkpoint()
-        if new.isEmpty():
+        new_stats = merged.agg(F.count(F.lit(1)), F.sum("distance")).head()
+        closure = merged
+        rounds += 1
+        if tuple(new_stats) == tuple(stats):
             break
-        # The closure is a union of checkpointed rounds, so its lineage stays shallow without
-        # rewriting the whole closure every round.
-        closure = closure.unionByName(new)
-        frontier = new
-        depth += 1
+        stats = new_stats
     return closure
 
 
