@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusweave.functions.votes import code_vote_counts, lof_vote_counts, split_flags, verdict_from_counts
+from locusweave.functions.votes import code_vote_counts, lof_vote_counts, verdict_from_counts
 from locusweave.sources.delimited import qcol
 
 FLAG_COLUMN = "VEP_canonical"

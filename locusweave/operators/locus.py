@@ -51,3 +51,24 @@ def bed_to_one_based(df: DataFrame, columns=("start",)) -> DataFrame:
     return df.select(
         *[(qcol(c).cast("long") + 1).alias(c) if c in columns else qcol(c) for c in df.columns]
     )
+
+
+def conform_locus(
+    df: DataFrame,
+    chrom: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    ref: str | None = None,
+    alt: str | None = None,
+    keep_source: bool = False,
+    start_shift: int = 0,
+) -> DataFrame:
+    """Map source columns onto the locus contract (chromosome without ``chr``, long positions, text
+    alleles). By default the locus columns replace the source columns in place; with
+    ``keep_source`` the sources stay and the locus columns are appended."""
+    from locusweave.operators.columns import rebuild
+
+    exprs = locus_exprs(chrom, start, end, ref, alt, start_shift)
+    if keep_source:
+        return rebuild(df, append=list(exprs.values()))
+    return rebuild(df, replace=exprs)

@@ -16,11 +16,11 @@ from locusweave.operators.columns import (
     rebuild,
     sanitize_columns,
 )
-from locusweave.operators.locus import allele_col, chromosome_col, position_col
+from locusweave.operators.locus import chromosome_col, position_col
 from locusweave.plans.common import first_present, read_back
 from locusweave.sinks.writers import write_parallel, write_single_file
 from locusweave.sources.delimited import qcol, read_delimited, typed
-from locusweave.sources.dialect import CSV, TSV, Dialect, separator
+from locusweave.sources.dialect import TSV, Dialect, separator
 from locusweave.sources.files import parse_member_lines, read_archive_lines
 
 KEY_CANDIDATES = ("#EntrezGeneID_GeneSymbol", "EntrezGeneID_GeneSymbol")

@@ -17,7 +17,7 @@ from locusweave.operators.columns import rebuild, sanitize_columns, strip_versio
 from locusweave.operators.locus import allele_col, locus_exprs, position_col
 from locusweave.plans.common import first_present, ordered, read_back, read_back_partitioned
 from locusweave.sinks.writers import refresh_partitions, write_parallel, write_single_file
-from locusweave.sources.delimited import qcol, read_delimited, read_partitioned
+from locusweave.sources.delimited import qcol, read_delimited, read_partitioned, union_shards
 from locusweave.sources.dialect import CSV, TSV, Dialect
 
 CHR_CANDIDATES = ("#Chr", "Chr", "#chr", "chr", "#Chromosome", "Chromosome")
@@ -272,7 +272,7 @@ def lof_shards_load(spark: SparkSession, shards, table: str) -> DataFrame:
     """Stack gzipped loss-of-function shards by position under one header (each shard's own header
     line is skipped, repeated lines kept), parse ``vcf_id`` into locus columns and refresh the
     chromosome partitions. The written table is counted."""
-    df = read_delimited(spark, shards, TSV.but(null=".", positional=True))
+    df = union_shards(spark, shards, TSV.but(null="."))
     parsed = parse_variant_id(qcol("vcf_id"))
     loaded = rebuild(
         df,

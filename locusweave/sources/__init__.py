@@ -6,6 +6,7 @@ from locusweave.sources.delimited import (
     read_delimited,
     read_partitioned,
     read_preamble_table,
+    union_shards,
 )
 from locusweave.sources.dialect import CSV, TSV, Dialect, separator
 from locusweave.sources.files import (
@@ -31,4 +32,5 @@ __all__ = [
     "read_preamble_table",
     "separator",
     "union_files_by_name",
+    "union_shards",
 ]

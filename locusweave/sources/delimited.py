@@ -152,3 +152,12 @@ def read_partitioned(
     if columns:
         df = df.select(*[qcol(c) for c in columns])
     return df
+
+
+def union_shards(spark: SparkSession, paths: str | Sequence[str], dialect: Dialect, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Stack shards by column position under the first shard's header.
+
+    Every shard's own first line is skipped as its header and repeated lines are kept. Unlike
+    ``read_delimited``'s default, differing shard headers are not checked.
+    """
+    return read_delimited(spark, paths, dialect.but(positional=True, header=True), types=types)

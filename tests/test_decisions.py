@@ -1,7 +1,5 @@
 """Each deliberate behaviour of the loads, stated as a test."""
 
-from pyspark.sql import functions as F
-
 from locusweave.functions.locus import strip_chr_prefix
 from locusweave.operators.checks import partition_layout_check, partition_row_counts
 from locusweave.operators.columns import rebuild
@@ -64,3 +62,14 @@ def test_partition_checks(spark, tmp):
 
     counts = {r["chromosome"]: r["n"] for r in partition_row_counts(read_partitioned(spark, f"{tmp}/t")).collect()}
     assert counts == {"1": 2, "X": 1, None: 3}
+
+
+def test_conform_locus_in_place_or_appended(spark):
+    from locusweave.operators.locus import conform_locus
+
+    df = spark.createDataFrame([("chr1", "5", "A", "G", "x")], "Chr string, Start string, Ref string, Alt string, other string")
+    inplace = conform_locus(df, "Chr", "Start", None, "Ref", "Alt")
+    assert inplace.columns == ["chromosome", "start", "reference", "alternate", "other"]
+    assert tuple(inplace.collect()[0]) == ("1", 5, "A", "G", "x")
+    kept = conform_locus(df, "Chr", "Start", None, "Ref", "Alt", keep_source=True)
+    assert kept.columns == ["Chr", "Start", "Ref", "Alt", "other", "chromosome", "start", "reference", "alternate"]

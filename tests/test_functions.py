@@ -1,8 +1,6 @@
 """Names, locus clean-up and packed fields."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from locusweave.functions.fields import key_from_file_name, parse_gene_key, parse_tagged_lists, split_multivalue
 from locusweave.functions.locus import parse_variant_id, strip_chr_prefix
 from locusweave.functions.names import sanitize_name, sanitize_names, strip_version_prefix
