@@ -35,8 +35,18 @@ def write_single_file(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "chromosome", mode: str = "overwrite") -> str:
-    """Replace the table with one directory per value of ``by``; ``by`` lives only in the path."""
+def write_partitioned(
+    df: DataFrame, path: str, by: str = "chromosome", mode: str = "overwrite", rebalance: bool = False
+) -> str:
+    """Replace the table with one directory per value of ``by``; ``by`` lives only in the path.
+
+    Input that is already clustered by ``by`` (one release file per chromosome) is written straight
+    from the scan tasks. For unclustered input set ``rebalance``: a rebalance hint clusters rows by
+    ``by`` while adaptive execution splits a hot value over several tasks and merges small ones, so
+    the table gets a few well-sized files per partition instead of one per task and value.
+    """
+    if rebalance:
+        df = df.hint("rebalance", by)
     df.write.mode(mode).partitionBy(by).parquet(path)
     return path
 
