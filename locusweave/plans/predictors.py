@@ -86,11 +86,18 @@ def read_predictor_release(
 
 
 def predictor_variant_load(
-    spark: SparkSession, paths: str | Sequence[str], out: str, name_style: str = "brackets_trim"
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    out: str,
+    name_style: str = "brackets_trim",
+    rebalance: bool = False,
 ) -> DataFrame:
-    """Convert the release to a table with one directory per chromosome; returns the written table."""
+    """Convert the release to a table with one directory per chromosome; returns the written table.
+
+    With ``rebalance`` the rows are redistributed once before writing (see ``write_partitioned``).
+    """
     df = read_predictor_release(spark, paths, name_style)
-    write_partitioned(df, out)
+    write_partitioned(df, out, rebalance=rebalance)
     return read_back_partitioned(spark, out, df.columns)
 
 
@@ -105,13 +112,19 @@ def predictor_consensus_load(
     out: str,
     name_style: str = "brackets_trim",
     exclude_chromosomes: Sequence[str] = ("M",),
+    rebalance: bool = False,
 ) -> DataFrame:
     """Filter canonical records, add ``DamagePredCount`` and write partitioned by chromosome.
 
     The mitochondrial chromosome is left out by default, as the release's chrM file is not loaded.
-    Per-predictor verdicts are not written.
+    Per-predictor verdicts are not written. Each gzipped file is read by one task; with ``rebalance``
+    the canonical rows are redistributed once (clustered by chromosome, a large chromosome split
+    over several tasks) so that the votes and the Parquet encoding of a large file run in parallel.
     """
-    df = predictor_consensus(read_predictor_release(spark, paths, name_style, exclude_chromosomes=exclude_chromosomes))
+    rows = filter_canonical(read_predictor_release(spark, paths, name_style, exclude_chromosomes=exclude_chromosomes))
+    if rebalance:
+        rows = rows.hint("rebalance", "chromosome")
+    df = damage_consensus(rows)
     write_partitioned(df, out)
     return read_back_partitioned(spark, out, df.columns)
 

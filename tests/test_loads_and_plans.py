@@ -69,3 +69,15 @@ def test_release_stream_resumes_exactly_once(spark, data_dir, tmp):
     out = stream_release_files(spark, f"{tmp}/in", f"{tmp}/table", f"{tmp}/ckpt", header_from=files[0])
     cols = ["chromosome", "start", "reference", "alternate", "genename", "CADD_phred"]
     assert sorted(map(tuple, out.select(cols).collect()), key=str) == sorted(map(tuple, batch.select(cols).collect()), key=str)
+
+
+def test_rebalanced_consensus_load_is_one_shuffle_and_equal(spark, data_dir, tmp):
+    release = _stage_release(spark, data_dir, f"{tmp}/rel")
+    plain = pr.predictor_consensus_load(spark, release, f"{tmp}/a")
+    balanced = pr.predictor_consensus_load(spark, release, f"{tmp}/b", rebalance=True)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, balanced.collect()), key=str)
+    from locusweave.operators.consensus import damage_consensus, filter_canonical
+
+    rows = filter_canonical(pr.read_predictor_release(spark, release)).hint("rebalance", "chromosome")
+    plan = damage_consensus(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
