@@ -27,9 +27,14 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_back_partitioned(spark: SparkSession, path: str, column_order: Sequence[str] | None = None) -> DataFrame:
-    """Read a chromosome-partitioned table with chromosome as text, in the load's column order."""
-    df = read_partitioned(spark, path)
+def read_back_partitioned(
+    spark: SparkSession, path: str, column_order: Sequence[str] | None = None, schema=None
+) -> DataFrame:
+    """Read a chromosome-partitioned table with chromosome as text, in the load's column order.
+
+    ``schema`` is the written DataFrame's schema when the caller has it (skips a listing).
+    """
+    df = read_partitioned(spark, path, schema=schema)
     if column_order:
         df = ordered(df, column_order)
     return df

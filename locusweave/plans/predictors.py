@@ -98,7 +98,7 @@ def predictor_variant_load(
     """
     df = read_predictor_release(spark, paths, name_style)
     write_partitioned(df, out, rebalance=rebalance)
-    return read_back_partitioned(spark, out, df.columns)
+    return read_back_partitioned(spark, out, df.columns, df.schema)
 
 
 def predictor_consensus(df: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def predictor_consensus_load(
         rows = rows.hint("rebalance", "chromosome")
     df = damage_consensus(rows)
     write_partitioned(df, out)
-    return read_back_partitioned(spark, out, df.columns)
+    return read_back_partitioned(spark, out, df.columns, df.schema)
 
 
 def consensus_by_chromosome(spark: SparkSession, table: str) -> DataFrame:
@@ -160,4 +160,4 @@ def predictor_chromosome_refresh(
     """
     df = read_predictor_release(spark, paths, name_style)
     refresh_partitions(df, table)
-    return read_back_partitioned(spark, table, df.columns)
+    return read_back_partitioned(spark, table, df.columns, df.schema)

@@ -117,7 +117,7 @@ def genome_frequency_refresh(
     if chromosomes:
         loaded = loaded.where(F.col("chromosome").isin(*chromosomes))
     refresh_partitions(loaded, table)
-    written = read_partitioned(spark, table, chromosomes=chromosomes)
+    written = read_partitioned(spark, table, chromosomes=chromosomes, schema=loaded.schema)
     written.groupBy("chromosome").count().orderBy("chromosome").show(100)
     return ordered(written, loaded.columns)
 
@@ -228,7 +228,7 @@ def splice_score_load(
     if chromosomes:
         df = df.where(F.col("chromosome").isin(*chromosomes))
     refresh_partitions(df, table)
-    return ordered(read_partitioned(spark, table, chromosomes=chromosomes), names)
+    return ordered(read_partitioned(spark, table, chromosomes=chromosomes, schema=df.schema), names)
 
 
 def language_model_score_load(spark: SparkSession, path: str, out: str) -> DataFrame:
@@ -280,7 +280,7 @@ def lof_shards_load(spark: SparkSession, shards, table: str) -> DataFrame:
         append=[(k, v) for k, v in parsed.items()],
     )
     refresh_partitions(loaded, table)
-    written = read_back_partitioned(spark, table, loaded.columns)
+    written = read_back_partitioned(spark, table, loaded.columns, loaded.schema)
     print(f"rows in {table}: {written.count()}")
     return written
 

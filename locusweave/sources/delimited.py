@@ -138,14 +138,19 @@ def read_partitioned(
     chromosomes: Sequence[str] | None = None,
     by: str = "chromosome",
     columns: Sequence[str] | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read a table written with one ``<by>=<value>`` directory per chromosome.
 
     The partition column is always text (``7`` stays ``"7"`` even when every partition is numeric);
-    with ``chromosomes`` only those partitions are listed and read (partition pruning).
+    with ``chromosomes`` only those partitions are listed and read (partition pruning). Pass the
+    ``schema`` the table was written with to skip the schema probe (one listing instead of two).
     """
-    probe = spark.read.parquet(path)
-    fields = [T.StructField(f.name, T.StringType() if f.name == by else f.dataType) for f in probe.schema.fields]
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType() if f.name == by else f.dataType) for f in schema.fields]
+    if by not in [f.name for f in fields]:
+        fields.append(T.StructField(by, T.StringType()))
     df = spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path)
     if chromosomes:
         df = df.where(F.col(by).isin(*[str(c) for c in chromosomes]))
