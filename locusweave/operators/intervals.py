@@ -16,10 +16,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def auto_bin_size(
+    intervals: DataFrame,
+    start: str = "start",
+    end: str = "end",
+    quantile: float = 0.9,
+    lower: int = 1_024,
+    upper: int = 1 << 24,
+) -> int:
+    """A bin size from the data: the ``quantile`` of interval lengths rounded up to a power of two and
+    clamped to [lower, upper]. Most intervals then touch one or two bins, and a bin still holds at
+    most that many distinct positions per chromosome. One small aggregation over the lengths only."""
+    length = F.col(end) - F.col(start) + 1
+    q = intervals.where(length > 0).agg(F.percentile_approx(length, quantile, 1000).alias("q")).head()["q"]
+    if not q:
+        return lower
+    size = 1
+    while size < q:
+        size *= 2
+    return int(min(max(size, lower), upper))
+
+
 def points_in_intervals(
     points: DataFrame,
     intervals: DataFrame,
-    bin_size: int,
+    bin_size: int | None = None,
     point_columns: Sequence[str] = ("chromosome", "start"),
     interval_columns: Sequence[str] = ("chromosome", "start", "end"),
     payload: Sequence[str] = (),
@@ -29,8 +50,10 @@ def points_in_intervals(
 
     Returns the point's columns plus the interval's ``payload`` columns, the latter renamed with
     ``prefix`` only when a name collides with a point column. Intervals with a NULL bound or
-    start > end never match.
+    start > end never match. ``bin_size=None`` derives it from the interval lengths (``auto_bin_size``).
     """
+    if bin_size is None:
+        bin_size = auto_bin_size(intervals, interval_columns[1], interval_columns[2])
     if bin_size < 1:
         raise ValueError("bin_size must be positive")
     pc, pp = point_columns

@@ -301,7 +301,7 @@ def oligogenic_gene_components(combinations: DataFrame, genes_column: str = "Gen
 
 # --- interval overlaps ---------------------------------------------------------------------------
 
-def variant_chromatin_state(positions: DataFrame, segments: DataFrame, bin_size: int = 2_000) -> DataFrame:
+def variant_chromatin_state(positions: DataFrame, segments: DataFrame, bin_size: int | None = None) -> DataFrame:
     """For each distinct (chromosome, start) position, the state of every cell whose segment covers it."""
     pts = positions.select("chromosome", "start").distinct()
     segs = segments.select("chromosome", "start", "end", "cell", F.col("name").alias("state"))
@@ -309,7 +309,7 @@ def variant_chromatin_state(positions: DataFrame, segments: DataFrame, bin_size:
     return hits.select("chromosome", "start", "cell", "state").distinct()
 
 
-def clinical_variant_gene_overlap(clinical: DataFrame, genes: DataFrame, bin_size: int = 100_000) -> DataFrame:
+def clinical_variant_gene_overlap(clinical: DataFrame, genes: DataFrame, bin_size: int | None = None) -> DataFrame:
     """Each distinct clinical position with every curated gene interval containing it."""
     pts = clinical.select("chromosome", "start").distinct()
     ivs = genes.select("chromosome", "start", "end", "entrez_gene_id", "symbol")

@@ -140,3 +140,12 @@ def test_salted_left_join_equals_plain_join(spark):
     for hot in (None, 0, 3, 10, 100):
         got = salted_left_join(left, right, ["chromosome", "start"], hot_rows=hot, buckets=8)
         assert Counter(map(tuple, got.select("chromosome", "start", "l", "r").collect())) == plain
+
+
+def test_auto_bin_size(spark):
+    from locusweave.operators.intervals import auto_bin_size
+
+    ivs = spark.createDataFrame([("1", s, s + 4999) for s in range(1, 100000, 7000)], "chromosome string, start long, end long")
+    assert auto_bin_size(ivs) == 8192
+    empty = spark.createDataFrame([], "chromosome string, start long, end long")
+    assert auto_bin_size(empty) == 1024
