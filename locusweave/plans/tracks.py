@@ -56,12 +56,22 @@ def chromatin_state_bundle(
     status = write_bundle(spark, items, root, on_error="continue")
     written = [r["table_name"] for r in status.where(F.col("status") == "success").select("table_name").collect()]
     tables = [read_back(spark, f"{root.rstrip('/')}/{cell}").select(F.lit(cell).alias("cell"), "*") for cell in written]
+    if not tables:
+        empty_track = chromatin_track(spark, _empty_bed(spark, root)).limit(0)
+        return status, empty_track.select(F.lit(None).cast("string").alias("cell"), "*")
     union = tables[0]
     for t in tables[1:]:
         union = union.unionByName(t)
     return status, union
 
 
+def _empty_bed(spark: SparkSession, root: str) -> str:
+    """An empty BED file under ``root``, giving the union its schema when no cell file loaded."""
+    path = f"{root.rstrip('/')}/_empty_track"
+    spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
+    return path
+
+
 DNASE_COLUMNS = {
     "bin": "int", "chromosome": "string", "start": "int", "end": "int", "name": "string", "score": "int",
     "sourceCount": "int", "sourceIds": "string", "sourceScores": "string",

@@ -100,7 +100,11 @@ def stream_latest_per_key(
 
 
 def read_latest(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
-    """The current upsert table: per key, the change of the latest micro-batch."""
+    """The current upsert table: per key, the change of the latest micro-batch.
+
+    One aggregation (NULL keys form their own group), no join back to the change log.
+    """
     changes = spark.read.parquet(f"{table.rstrip('/')}/changes")
-    latest = changes.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
-    return changes.join(latest, [*key, "batch_id"]).drop("batch_id")
+    values = [c for c in changes.columns if c not in key and c != "batch_id"]
+    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
+    return latest.select(*key, *[F.col("__v")[c].alias(c) for c in values])

@@ -73,3 +73,11 @@ def test_conform_locus_in_place_or_appended(spark):
     assert tuple(inplace.collect()[0]) == ("1", 5, "A", "G", "x")
     kept = conform_locus(df, "Chr", "Start", None, "Ref", "Alt", keep_source=True)
     assert kept.columns == ["Chr", "Start", "Ref", "Alt", "other", "chromosome", "start", "reference", "alternate"]
+
+
+def test_chromatin_bundle_all_missing_gives_status_and_empty_table(spark, tmp):
+    from locusweave.plans.tracks import chromatin_state_bundle
+
+    status, union = chromatin_state_bundle(spark, {"A": f"{tmp}/none_a.bed", "B": f"{tmp}/none_b.bed"}, f"{tmp}/out")
+    assert {r["status"] for r in status.collect()} == {"error"}
+    assert union.count() == 0 and union.columns[:3] == ["cell", "bin", "chromosome"]
