@@ -87,14 +87,15 @@ def gene_info_load(spark: SparkSession, path: str, out: str, tax_id: int = 9606)
     return read_back(spark, out)
 
 
-def gene2refseq_load(spark: SparkSession, path: str, out: str) -> DataFrame:
+def gene2refseq_load(spark: SparkSession, path: str, out: str, zero_based: bool = False) -> DataFrame:
     """Gene-to-accession links: dots in names become ``_``, a field that is exactly '-' becomes NULL
-    except in ``orientation`` (a strand), and the genomic positions become long ``start``/``end``
-    (not shifted). No organism filter."""
+    except in ``orientation`` (a strand), and the genomic positions become long ``start``/``end``.
+    Positions are kept as given (the source's base is not stated) unless ``zero_based``, which adds
+    1 to ``start``. No organism filter."""
     df = sanitize_columns(read_delimited(spark, path, TSV.but(null=""), types={"tax_id": "bigint", "#tax_id": "bigint", "GeneID": "bigint"}), "dots")
     df = nullify_token(df, "-", exempt=("orientation",))
     s, e = "start_position_on_the_genomic_accession", "end_position_on_the_genomic_accession"
-    loaded = rebuild(df, drop=(s, e), append=[("start", position_col(s)), ("end", position_col(e))])
+    loaded = rebuild(df, drop=(s, e), append=[("start", position_col(s, 1 if zero_based else 0)), ("end", position_col(e))])
     write_single_file(loaded, out)
     return read_back(spark, out)
 
