@@ -13,6 +13,7 @@ from locusweave.operators.columns import (
     filter_taxon,
     flatten_newlines,
     nullify_token,
+    project_columns,
     rebuild,
     sanitize_columns,
 )
@@ -135,11 +136,17 @@ def copy_table(
     infer: bool = False,
     name_style: str | None = None,
     single_file: bool = True,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Copy a delimited release to Parquet with its own names (optionally rewritten) and types."""
+    """Copy a delimited release to Parquet with its own names (optionally rewritten) and types.
+
+    ``keep`` is an ordered list of the columns to write (every column, in source order, by default).
+    """
     df = read_delimited(spark, path, dialect, types=types, infer=infer)
     if name_style:
         df = sanitize_columns(df, name_style)
+    if keep is not None:
+        df = project_columns(df, keep=keep)
     (write_single_file if single_file else write_parallel)(df, out)
     return read_back(spark, out)
 

@@ -300,7 +300,7 @@ def assay_score_load(spark: SparkSession, files, out: str) -> DataFrame:
         df,
         drop=("Chrom", "Position", "Ref", "Alt"),
         append=[
-            ("gene_name", F.regexp_extract(decoded_file_name("source_file"), r"^variants_(.*)\.csv$", 1)),
+            ("gene_name", F.regexp_extract(decoded_file_name("source_file"), r"variants_(.*)\.csv$", 1)),
             ("chromosome", strip_chr_prefix("Chrom")),
             ("start", position_col("Position")),
             ("reference", allele_col("Ref")),
