@@ -129,3 +129,27 @@ def verdict_from_counts(packed: Column) -> Column:
         .when(t > d, F.lit("NonDamage"))
         .otherwise(F.lit(None).cast("string"))
     )
+
+
+# Verdict codes used while counting: 2 = Damage, 1 = NonDamage, 0 = no verdict.
+VERDICT_CODE_DAMAGE, VERDICT_CODE_TOLERATED, VERDICT_CODE_NONE = 2, 1, 0
+
+
+def verdict_code_from_counts(packed: Column) -> Column:
+    """The verdict of packed counts as a small integer code (see ``VERDICT_CODE_*``)."""
+    d, t = unpack_counts(packed)
+    return (
+        F.when(packed.isNull(), F.lit(VERDICT_CODE_NONE))
+        .when((d > t) | ((d == t) & (d > 0)), F.lit(VERDICT_CODE_DAMAGE))
+        .when(t > d, F.lit(VERDICT_CODE_TOLERATED))
+        .otherwise(F.lit(VERDICT_CODE_NONE))
+    )
+
+
+def verdict_name(code: Column) -> Column:
+    """Damage / NonDamage / NULL from a verdict code."""
+    return (
+        F.when(code == F.lit(VERDICT_CODE_DAMAGE), F.lit("Damage"))
+        .when(code == F.lit(VERDICT_CODE_TOLERATED), F.lit("NonDamage"))
+        .otherwise(F.lit(None).cast("string"))
+    )

@@ -12,7 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusweave.functions.votes import code_vote_counts, lof_vote_counts, verdict_from_counts
+from locusweave.functions.votes import (
+    VERDICT_CODE_DAMAGE,
+    VERDICT_CODE_NONE,
+    code_vote_counts,
+    lof_vote_counts,
+    verdict_code_from_counts,
+    verdict_name,
+)
 from locusweave.sources.delimited import qcol
 
 FLAG_COLUMN = "VEP_canonical"
@@ -42,8 +49,10 @@ def _staged_verdicts(df: DataFrame, predictors: Sequence[str], flag: str, lof: s
     1. split the flag vector and every predictor vector;
     2. count damaging and non-damaging votes per predictor in one pass (packed in a long, NULL on
        NULL input);
-    3. verdicts are then cheap expressions over the materialised counts.
-    Each stage's outputs are referenced several times by the next, so the optimizer keeps the stages.
+    3. turn each count into a small verdict code.
+    The last step reads only small columns, so the generated code of each projection stays small
+    enough for the JIT; each stage's outputs are referenced several times by the next, so the
+    optimizer keeps the stages apart. Returns the staged frame and the verdict-code column names.
     """
     split_cols = [F.split(qcol(flag), ";", -1).alias(_FLAGS)]
     split_cols += [F.split(qcol(p).cast("string"), ";", -1).alias(f"__p{i}") for i, p in enumerate(predictors)]
@@ -55,7 +64,9 @@ def _staged_verdicts(df: DataFrame, predictors: Sequence[str], flag: str, lof: s
         c = lof_vote_counts(fa, pa) if p == lof else code_vote_counts(fa, pa)
         counts.append(F.when(fa.isNull() | pa.isNull(), F.lit(None).cast("long")).otherwise(c).alias(f"__c{i}"))
     staged = staged.select(*[qcol(c) for c in df.columns], *counts)
-    return staged, [(p, verdict_from_counts(F.col(f"__c{i}"))) for i, p in enumerate(predictors)]
+    codes = [verdict_code_from_counts(F.col(f"__c{i}")).alias(f"__v{i}") for i in range(len(predictors))]
+    staged = staged.select(*[qcol(c) for c in df.columns], *codes)
+    return staged, [(p, f"__v{i}") for i, p in enumerate(predictors)]
 
 
 def damage_consensus(
@@ -67,9 +78,9 @@ def damage_consensus(
 ) -> DataFrame:
     """Append the consensus column; per-predictor verdicts are computed but not kept."""
     predictors = voting_predictors(df.columns, lof, ignored)
-    staged, verdicts = _staged_verdicts(df, predictors, flag, lof)
-    n_damage = sum((F.when(v == F.lit("Damage"), 1).otherwise(0) for _, v in verdicts), F.lit(0))
-    n_voted = sum((F.when(v.isNotNull(), 1).otherwise(0) for _, v in verdicts), F.lit(0))
+    staged, codes = _staged_verdicts(df, predictors, flag, lof)
+    n_damage = sum((F.when(F.col(c) == F.lit(VERDICT_CODE_DAMAGE), 1).otherwise(0) for _, c in codes), F.lit(0))
+    n_voted = sum((F.when(F.col(c) != F.lit(VERDICT_CODE_NONE), 1).otherwise(0) for _, c in codes), F.lit(0))
     consensus = F.concat(n_damage.cast("string"), F.lit("_"), n_voted.cast("string"))
     return staged.select(*[qcol(c) for c in df.columns], consensus.alias(out))
 
@@ -82,8 +93,8 @@ def predictor_verdicts(
 ) -> DataFrame:
     """One row per (input row, voting predictor): columns predictor and verdict (NULL for no vote)."""
     predictors = voting_predictors(df.columns, lof, ignored)
-    staged, verdicts = _staged_verdicts(df, predictors, flag, lof)
-    pairs = F.array(*[F.struct(F.lit(name).alias("predictor"), v.alias("verdict")) for name, v in verdicts])
+    staged, codes = _staged_verdicts(df, predictors, flag, lof)
+    pairs = F.array(*[F.struct(F.lit(name).alias("predictor"), verdict_name(F.col(c)).alias("verdict")) for name, c in codes])
     return staged.select(F.inline(pairs))
 
 
