@@ -20,13 +20,14 @@ def auto_bin_size(
     intervals: DataFrame,
     start: str = "start",
     end: str = "end",
-    quantile: float = 0.9,
+    quantile: float = 0.5,
     lower: int = 1_024,
     upper: int = 1 << 24,
 ) -> int:
-    """A bin size from the data: the ``quantile`` of interval lengths rounded up to a power of two and
-    clamped to [lower, upper]. Most intervals then touch one or two bins, and a bin still holds at
-    most that many distinct positions per chromosome. One small aggregation over the lengths only."""
+    """A bin size from the data: the ``quantile`` (median by default) of interval lengths rounded up to
+    a power of two and clamped to [lower, upper]. A typical interval then touches two or three bins,
+    a position meets only the intervals of its own bin, and a bin holds at most that many distinct
+    positions per chromosome. One small aggregation over the lengths only."""
     length = F.col(end) - F.col(start) + 1
     q = intervals.where(length > 0).agg(F.percentile_approx(length, quantile, 1000).alias("q")).head()["q"]
     if not q:
