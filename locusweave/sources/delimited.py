@@ -63,6 +63,7 @@ def read_delimited(
     infer: bool = False,
     widen_integers: bool = True,
     lineage: str | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read delimited text (plain or ``.gz``; a file, directory, glob or list) as one table.
 
@@ -71,7 +72,8 @@ def read_delimited(
     columns get Spark's inferred types instead, at the cost of an extra pass over the input, and
     inferred 32-bit integers are widened to long unless ``widen_integers`` is off. With a header,
     every file's header must match the first one unless the dialect is ``positional``. ``lineage``
-    names a column that receives each row's file location.
+    names a column that receives each row's file location. ``columns`` gives the header's names when
+    the caller already knows them (saves the job that reads the header; files are still checked).
     """
     paths = _paths(paths)
     types = dict(types or {})
@@ -89,7 +91,7 @@ def read_delimited(
             fields.append(T.StructField(n, t))
         schema = T.StructType(fields)
     else:
-        names = header_names(spark, paths, dialect)
+        names = list(columns) if columns is not None else header_names(spark, paths, dialect)
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     enforce = (not dialect.header) or dialect.positional
     df = spark.read.options(**opts).option("enforceSchema", str(enforce).lower()).schema(schema).csv(paths)

@@ -71,6 +71,15 @@ def file_headers(files: DataFrame) -> DataFrame:
     return files.select("path").mapInPandas(_first_lines, _HEADER_SCHEMA)
 
 
+def _split_header(line: str, dialect: Dialect) -> list[str]:
+    """Column names of a header line, honouring the dialect's separator and quote."""
+    import csv
+
+    quote = dialect.quote or None
+    reader = csv.reader([line], delimiter=dialect.sep, quotechar=quote or '"', quoting=csv.QUOTE_MINIMAL if quote else csv.QUOTE_NONE)
+    return next(reader)
+
+
 def union_files_by_name(
     spark: SparkSession,
     path: str,
@@ -103,7 +112,8 @@ def union_files_by_name(
     parts = []
     order: list[str] = []
     for g in groups:
-        df = read_delimited(spark, list(g["paths"]), dialect, default_type="string", lineage="_source")
+        names = _split_header(g["header"], dialect)
+        df = read_delimited(spark, list(g["paths"]), dialect, default_type="string", lineage="_source", columns=names)
         for c in df.columns:
             if c != "_source" and c not in order:
                 order.append(c)
