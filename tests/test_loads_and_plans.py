@@ -1,5 +1,6 @@
 """Loads on text the tests stage from the sf0.001 tables, the locus contract, and plan shape."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def test_release_stream_resumes_exactly_once(spark, data_dir, tmp):
     import shutil
 
     release = _stage_release(spark, data_dir, f"{tmp}/rel")
-    files = sorted(str(p) for p in __import__("glob").glob(release))
+    files = sorted(glob.glob(release))
     os.makedirs(f"{tmp}/in")
     batch = pr.read_predictor_release(spark, release)
     for wave in (files[: len(files) // 2], files[len(files) // 2:]):
