@@ -217,6 +217,7 @@ def latest_submissions(submissions: DataFrame) -> DataFrame:
 
 
 def validity_rank(title) -> F.Column:
+    """Position of a classification in ``VALIDITY_ORDER`` (0 is strongest); other titles rank last."""
     expr = F.lit(len(VALIDITY_ORDER))
     for i, t in reversed(list(enumerate(VALIDITY_ORDER))):
         expr = F.when(title == F.lit(t), F.lit(i)).otherwise(expr)
