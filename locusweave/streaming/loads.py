@@ -99,12 +99,45 @@ def stream_latest_per_key(
     query.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The batch id covered by the newest committed snapshot, or None when there is none."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        snaps = spark.read.parquet(f"{table.rstrip('/')}/snapshots")
+    except AnalysisException:
+        return None
+    if "upto" not in snaps.columns:
+        return None
+    top = snaps.agg(F.max("upto")).head()[0]
+    return None if top is None else int(top)
+
+
 def read_latest(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
     """The current upsert table: per key, the change of the latest micro-batch.
 
-    One aggregation (NULL keys form their own group), no join back to the change log.
+    Reads the newest snapshot (if any) and only the change partitions after it (partition pruning),
+    then keeps the latest row per key with one aggregation (NULL keys form their own group).
     """
-    changes = spark.read.parquet(f"{table.rstrip('/')}/changes")
+    root = table.rstrip("/")
+    changes = spark.read.parquet(f"{root}/changes")
+    upto = _latest_snapshot(spark, root)
+    if upto is not None:
+        snap = spark.read.parquet(f"{root}/snapshots/upto={upto}").withColumn("batch_id", F.lit(upto).cast("long"))
+        changes = snap.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
     values = [c for c in changes.columns if c not in key and c != "batch_id"]
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
     return latest.select(*key, *[F.col("__v")[c].alias(c) for c in values])
+
+
+def snapshot_latest(spark: SparkSession, table: str, key: Sequence[str]) -> int | None:
+    """Write the current state as ``snapshots/upto=<last batch>`` so later reads skip older changes.
+
+    Nothing is deleted; the change log stays as the history. Returns the batch id covered.
+    """
+    root = table.rstrip("/")
+    last = spark.read.parquet(f"{root}/changes").agg(F.max("batch_id")).head()[0]
+    if last is None:
+        return None
+    read_latest(spark, root, key).write.mode("overwrite").parquet(f"{root}/snapshots/upto={int(last)}")
+    return int(last)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from locusweave.sinks.writers import write_partitioned
 from locusweave.sources.delimited import read_partitioned
-from locusweave.streaming.loads import read_latest, stream_latest_per_key
+from locusweave.streaming.loads import read_latest, snapshot_latest, stream_latest_per_key
 
 KEY = ["gene_curie", "disease_curie", "submitter_title"]
 SCHEMA = (
@@ -31,6 +31,10 @@ def test_latest_per_key_with_late_rows_and_restart(spark, tmp):
         stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(f"{tmp}/in")
         stream_latest_per_key(stream, f"{tmp}/t", f"{tmp}/ck", KEY, ["submitted_run_date", "uuid"],
                               ["classification_title", "moi_title"], "uuid")
+        if i == 0:
+            before = sorted(map(tuple, read_latest(spark, f"{tmp}/t", KEY).collect()), key=str)
+            assert snapshot_latest(spark, f"{tmp}/t", KEY) is not None
+            assert sorted(map(tuple, read_latest(spark, f"{tmp}/t", KEY).collect()), key=str) == before
     got = {tuple(r[k] for k in KEY): (r["best"]["uuid"], r["best"]["classification_title"], r["n_uuids"])
            for r in read_latest(spark, f"{tmp}/t", KEY).collect()}
     assert got == {
