@@ -17,7 +17,7 @@ from locusweave.operators.columns import rebuild, sanitize_columns, strip_versio
 from locusweave.operators.locus import allele_col, locus_exprs, position_col
 from locusweave.plans.common import first_present, ordered, read_back, read_back_partitioned
 from locusweave.sinks.writers import refresh_partitions, write_parallel, write_single_file
-from locusweave.sources.delimited import qcol, read_delimited, read_partitioned, union_shards
+from locusweave.sources.delimited import header_names, qcol, read_delimited, read_partitioned, union_shards
 from locusweave.sources.dialect import CSV, TSV, Dialect
 
 CHR_CANDIDATES = ("#Chr", "Chr", "#chr", "chr", "#Chromosome", "Chromosome")
@@ -53,10 +53,10 @@ def clinvar_load(spark: SparkSession, path: str, out: str) -> DataFrame:
 
 def _frequency_table(spark: SparkSession, paths, null: str) -> DataFrame:
     """Chr, Start, End, Ref, Alt and frequency columns; every non-locus column is a double."""
-    probe = read_delimited(spark, paths, TSV.but(null=null))
-    chrom = first_present(probe.columns, CHR_CANDIDATES, "chromosome")
+    names = header_names(spark, paths, TSV.but(null=null))
+    chrom = first_present(names, CHR_CANDIDATES, "chromosome")
     types = {chrom: "string", "Start": "bigint", "End": "bigint", "Ref": "string", "Alt": "string"}
-    return read_delimited(spark, paths, TSV.but(null=null), types=types, default_type="double"), chrom
+    return read_delimited(spark, paths, TSV.but(null=null), types=types, default_type="double", columns=names), chrom
 
 
 def gnomad_load(spark: SparkSession, path: str, out: str) -> DataFrame:
@@ -108,7 +108,8 @@ def genome_frequency_refresh(
     """Load gzipped per-chromosome files into a chromosome-partitioned table.
 
     Only the loaded chromosomes' partitions are replaced, one file each; other partitions survive.
-    Rows per loaded chromosome are counted after writing. Returns the loaded partitions.
+    Rows per chromosome are counted after writing. With ``chromosomes`` only those are loaded and
+    returned; without it every chromosome in the files is loaded and the whole table is returned.
     """
     df, chrom = _frequency_table(spark, list(files), ".")
     loaded = rebuild(
