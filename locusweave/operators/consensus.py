@@ -85,6 +85,14 @@ def damage_consensus(
     return staged.select(*[qcol(c) for c in df.columns], consensus.alias(out))
 
 
+def verdict_codes(
+    df: DataFrame, predictors: Sequence[str], flag: str = FLAG_COLUMN, lof: str = LOF_COLUMN
+) -> tuple[DataFrame, list]:
+    """``df`` with one verdict-code column per predictor (2 Damage, 1 NonDamage, 0 none); returns the
+    frame and (predictor, code column) pairs."""
+    return _staged_verdicts(df, predictors, flag, lof)
+
+
 def predictor_verdicts(
     df: DataFrame,
     flag: str = FLAG_COLUMN,

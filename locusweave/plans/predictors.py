@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusweave.operators.columns import rebuild, sanitize_columns
+from locusweave.functions.votes import VERDICT_CODE_DAMAGE, VERDICT_CODE_NONE, VERDICT_CODE_TOLERATED
 from locusweave.operators.consensus import (
     CONSENSUS_COLUMN,
     damage_consensus,
     filter_canonical,
-    predictor_verdicts,
+    verdict_codes,
+    voting_predictors,
 )
 from locusweave.operators.locus import locus_exprs
 from locusweave.plans.common import first_present, read_back_partitioned
@@ -141,13 +143,27 @@ def consensus_by_chromosome(spark: SparkSession, table: str) -> DataFrame:
 def predictor_verdict_counts(consensus_input: DataFrame) -> DataFrame:
     """Per voting predictor, canonical rows for each verdict (NULL = no vote).
 
-    ``consensus_input`` is the conformed release; canonical filtering happens here.
+    ``consensus_input`` is the conformed release; canonical filtering happens here. All
+    predictor x verdict counters are one global aggregation (partial per task, no shuffle of rows);
+    the single result row is then unpivoted, keeping the pairs that occur.
     """
-    return (
-        predictor_verdicts(filter_canonical(consensus_input))
-        .groupBy("predictor", "verdict")
-        .agg(F.count(F.lit(1)).alias("n"))
+    rows = filter_canonical(consensus_input)
+    predictors = voting_predictors(rows.columns)
+    staged, codes = verdict_codes(rows, predictors)
+    outcomes = [(VERDICT_CODE_DAMAGE, "Damage"), (VERDICT_CODE_TOLERATED, "NonDamage"), (VERDICT_CODE_NONE, None)]
+    counters, labels = [], []
+    for name, c in codes:
+        for code, verdict in outcomes:
+            counters.append(F.count(F.when(F.col(c) == F.lit(code), 1)).alias(f"__n{len(counters)}"))
+            labels.append((name, verdict))
+    totals = staged.agg(*counters)
+    pairs = F.array(
+        *[
+            F.struct(F.lit(name).alias("predictor"), F.lit(verdict).cast("string").alias("verdict"), F.col(f"__n{i}").alias("n"))
+            for i, (name, verdict) in enumerate(labels)
+        ]
     )
+    return totals.select(F.inline(pairs)).where(F.col("n") > 0)
 
 
 def predictor_chromosome_refresh(
