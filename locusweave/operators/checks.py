@@ -96,6 +96,16 @@ def locus_contract_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+# The same report for one table as plain SQL (``{table}`` is the table's name); it states what
+# ``duplicate_report`` computes and runs as is on Spark SQL or DuckDB.
+REPEATED_ROWS_SQL = (
+    "SELECT '{table}' AS table_name, count(*) AS n_rows, "
+    "(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS n_distinct, "
+    "count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS n_repeated "
+    "FROM {table}"
+)
+
+
 def duplicate_report(name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct rows (NULLs equal to NULLs) and exact repeats of one table.
 
