@@ -128,3 +128,16 @@ def duplicate_record_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+# The raw annotation source tables of a release folder, as delivered before any load runs.
+RAW_SOURCE_TABLES = (
+    "nsfp_variant", "clinvar_variant", "gnomad_site", "hgmd_variant", "hgmd_gene", "chromatin_segment",
+    "gene_record", "refseq_link", "cancer_gene", "gencc_submission", "raw_line",
+)
+
+
+def raw_source_duplicates(spark: SparkSession, folder: str, tables=RAW_SOURCE_TABLES) -> DataFrame:
+    """The duplicate-row report for raw source tables stored as ``<folder>/<name>.parquet``."""
+    root = folder.rstrip("/")
+    return duplicate_record_report({t: spark.read.parquet(f"{root}/{t}.parquet") for t in tables})

@@ -5,12 +5,9 @@ import os
 import duckdb
 import pytest
 
-from locusweave.operators.checks import REPEATED_ROWS_SQL, duplicate_record_report
+from locusweave.operators.checks import RAW_SOURCE_TABLES, REPEATED_ROWS_SQL, raw_source_duplicates
 
-TABLES = [
-    "nsfp_variant", "clinvar_variant", "gnomad_site", "hgmd_variant", "hgmd_gene", "chromatin_segment",
-    "gene_record", "refseq_link", "cancer_gene", "gencc_submission", "raw_line",
-]
+TABLES = list(RAW_SOURCE_TABLES)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
@@ -18,7 +15,7 @@ def test_report_matches_sql(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     got = {
         r["table_name"]: (r["n_rows"], r["n_distinct"], r["n_repeated"])
-        for r in duplicate_record_report({t: spark.read.parquet(f"{folder}/{t}.parquet") for t in TABLES}).collect()
+        for r in raw_source_duplicates(spark, folder).collect()
     }
     con = duckdb.connect()
     for t in TABLES:
