@@ -103,3 +103,30 @@ def test_consensus_requires_lof_column(spark):
     df = spark.createDataFrame([("YES", "D")], "VEP_canonical string, SIFT_pred string")
     with pytest.raises(ValueError):
         damage_consensus(df)
+
+
+def test_verdict_counts_match_a_brute_force_count(spark):
+    from collections import Counter
+
+    from locusweave.plans.predictors import predictor_verdict_counts
+
+    rows = [
+        ("YES", "D", "T;D", "Recessive", "B"),
+        (".;YES", "D;T", None, "Tolerant;Tolerant", "x"),
+        ("YES;YES", "D;T", "B;B", None, "D"),
+        ("YES", "d", "U", "Tolerant|Dominant", "L"),
+        (None, "D", "D", "Dominant", "D"),          # not canonical: left out
+        ("YES;.;YES", "D", "T;N", ".;.;Recessive", "A;D;D"),
+    ]
+    cols = "VEP_canonical string, SIFT_pred string, LRT_pred string, Aloft_pred string, MetaLR_pred string"
+    df = spark.createDataFrame(rows, cols)
+    got = {(r["predictor"], r["verdict"]): r["n"] for r in predictor_verdict_counts(df).collect()}
+    want = Counter()
+    for f, sift, lrt, aloft, meta in rows:
+        if f is None or "YES" not in f:
+            continue
+        want[("SIFT_pred", _model_codes(f, sift))] += 1
+        want[("LRT_pred", _model_codes(f, lrt))] += 1
+        want[("Aloft_pred", _model_lof(f, aloft))] += 1
+        want[("MetaLR_pred", _model_codes(f, meta))] += 1
+    assert got == dict(want)
