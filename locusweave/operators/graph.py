@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from locusweave.session import work_root
 
 
-def ancestor_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ancestor_closure(edges: DataFrame) -> DataFrame:
     """Every (node, ancestor, distance) reachable over ``edges`` (columns child, parent).
 
     Path doubling: each round joins the closure with itself and keeps the fewest edges per pair, so
@@ -30,8 +30,7 @@ def ancestor_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFra
         .checkpoint()
     )
     stats = closure.agg(F.count(F.lit(1)), F.sum("distance")).head()
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
+    while True:
         a, b = closure.alias("a"), closure.alias("b")
         longer = a.join(b, F.col("a.ancestor") == F.col("b.node")).select(
             F.col("a.node").alias("node"),
@@ -47,36 +46,56 @@ def ancestor_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFra
         )
         new_stats = merged.agg(F.count(F.lit(1)), F.sum("distance")).head()
         closure = merged
-        rounds += 1
         if tuple(new_stats) == tuple(stats):
-            break
+            return closure
         stats = new_stats
-    return closure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest node of its connected component (min-label propagation).
+    """Label every node with the smallest node of its connected component.
 
-    ``edges`` has columns src, dst (undirected; self-loops keep isolated nodes). Returns node, label.
+    ``edges`` has columns src, dst (undirected; self-loops keep isolated nodes; links with a null end
+    are ignored). Returns node, label.
+
+    Alternating star contraction: each round hangs the larger neighbours of every node on its
+    smallest neighbour, then does the same for the smaller ones. Components shrink to stars in about
+    log(size) rounds, so a long chain needs few of them, and the number of links never grows.
     """
     work_root(edges.sparkSession)
-    und = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .unionByName(edges.select(F.col("src"), F.col("src").alias("dst")))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    ends = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).checkpoint()
+    links = (
+        ends.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
         .distinct()
-        .checkpoint()
     )
-    labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    seen = None
     while True:
-        nxt = (
-            und.join(labels, und["dst"] == labels["node"])
-            .groupBy(und["src"].alias("node"))
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels
+        links = _hang_smaller(_hang_larger(links)).checkpoint()
+        state = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).head())
+        if state == seen:
+            break
+        seen = state
+    nodes = ends.select(F.col("src").alias("node")).union(ends.select("dst")).distinct()
+    return nodes.join(links, nodes["node"] == links["high"], "left").select(
+        "node", F.coalesce("low", "node").alias("label")
+    )
+
+
+def _hang_larger(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to the smallest of the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    smallest = both.groupBy("high").agg(F.min("low").alias("least")).select(
+        F.col("high").alias("node"), F.least("high", "least").alias("least")
+    )
+    return (
+        links.join(smallest, links["low"] == smallest["node"])
+        .select("high", F.col("least").alias("low"))
+        .distinct()
+    )
+
+
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("least"))
+    others = links.join(smallest, "high").where(F.col("low") != F.col("least"))
+    return smallest.toDF("high", "low").union(others.select("low", "least")).distinct()
