@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locusweave.llm.decontaminate import mark_benchmark_words
+from locusweave.llm.licenses import scan_licenses
 from locusweave.llm.repeats import remove_repeated_passages
 from locusweave.llm.simhash import simhash_groups
 
@@ -22,3 +24,27 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document keeps once passages of 50 words that an earlier one has are cut."""
     return remove_repeated_passages(_table(spark, folder, "documents"), window_words=50).drop("text")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the words that lie in 10-word windows of benchmark items, and those items."""
+    marked = mark_benchmark_words(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"), n=10)
+    n_hit = F.size("hit_words").cast("long")
+    return marked.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
+        listed("places.label").alias("base_labels"), listed("labels").alias("labels"), "score",
+    )

@@ -1,11 +1,15 @@
-"""Intermediate tables in the shared folder that the session names for checkpoints."""
+"""Intermediate tables in the session's shared checkpoint folder, and columns computed from texts."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from locusweave.llm.words import text_slices
 from locusweave.session import work_root
 
 
@@ -19,3 +23,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_text_columns(
+    df: DataFrame, text_col: str, added: str, compute: Callable[[pa.RecordBatch, int], list[pa.Array]]
+) -> DataFrame:
+    """``df`` with the columns of the schema string ``added``, computed from its texts in Arrow batches.
+
+    ``compute`` gets a batch and the position of the text column in it and returns the new columns.
+    A column of ``df`` that has the name of an added one is replaced.
+    """
+    new = StructType.fromDDL(added)
+    names = [name for name in df.columns if name not in new.names]
+    if text_col not in names:
+        raise ValueError(f"{text_col} is the text column and can't be replaced")
+    kept = df.select(*names)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = names.index(text_col)
+        for part in (part for batch in batches for part in text_slices(batch, at)):
+            columns = [*part.columns, *compute(part, at)]
+            yield pa.record_batch(columns, [*names, *new.names])
+
+    return kept.mapInArrow(rows, StructType(kept.schema.fields + new.fields))
