@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from locusweave.llm.decontaminate import mark_benchmark_words
 from locusweave.llm.licenses import scan_licenses
 from locusweave.llm.repeats import remove_repeated_passages
 from locusweave.llm.simhash import simhash_groups
+from locusweave.llm.storage import new_folder
+from locusweave.llm.token_files import read_token_files, write_token_files
+from locusweave.llm.warc import normalise_archives, read_archives, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +53,17 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
         listed("places.label").alias("base_labels"), listed("labels").alias("labels"), "score",
     )
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids, written to seekable files and read back."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = write_token_files(_table(spark, folder, "documents"), new_folder(spark, "tokens"), tokenizer, end_id=2)
+    return read_token_files(files)
+
+
+def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives, normalised to a member for each record, and read back."""
+    whole, single = new_folder(spark, "archives"), new_folder(spark, "normalised")
+    write_archives(_table(spark, folder, "pages"), whole)
+    return read_archives(normalise_archives(whole, single, spark))

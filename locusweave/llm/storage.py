@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,3 +47,10 @@ def with_text_columns(
             yield pa.record_batch(columns, [*names, *new.names])
 
     return kept.mapInArrow(rows, StructType(kept.schema.fields + new.fields))
+
+
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location such as ``file:/a/b``, ``hdfs://...`` or ``s3://...``."""
+    if location.startswith("file:"):
+        location = "/" + location.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(location)
