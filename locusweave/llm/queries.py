@@ -8,13 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusweave.llm.decontaminate import mark_benchmark_words
+from locusweave.llm.exact_dedup import exact_duplicates
 from locusweave.llm.licenses import scan_licenses
+from locusweave.llm.mixing import mix_domains
 from locusweave.llm.repeats import remove_repeated_passages
 from locusweave.llm.simhash import simhash_groups
 from locusweave.llm.storage import new_folder
 from locusweave.llm.token_files import read_token_files, write_token_files
+from locusweave.llm.toxicity import train_chain
 from locusweave.llm.warc import normalise_archives, read_archives, write_archives
 
+#: The chain's order: a text of low quality is rarely toxic, so the first answer helps with the second.
+TOXICITY_CATEGORIES = ["low_quality", "toxic"]
+TOXIC_FROM = 0.3
+#: Shares of the words wanted from each domain.
+DOMAIN_WEIGHTS = {"prose": 0.95, "other": 0.05}
+
+
+def toxicity_labels(labels: DataFrame) -> DataFrame:
+    """The categories of the chain from the table of labels."""
+    return labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+
+
+def domain_labels(labels: DataFrame) -> DataFrame:
+    """The domain of each labelled document: prose if it is of good quality."""
+    return labels.select("doc_id", F.when(F.col("quality") == 1, "prose").when(F.col("quality") == 0, "other").alias("domain"))
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -67,3 +86,23 @@ def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     whole, single = new_folder(spark, "archives"), new_folder(spark, "normalised")
     write_archives(_table(spark, folder, "pages"), whole)
     return read_archives(normalise_archives(whole, single, spark))
+
+
+def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of all with the same text."""
+    return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of low quality and, knowing that, toxic; ``toxic`` marks likely ones."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    chain = train_chain(documents, toxicity_labels(_table(spark, folder, "labels")), TOXICITY_CATEGORIES)
+    return chain.score(documents).drop("text").withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)
+
+
+def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take every document so that 95 % of the words are prose and 5 % other text."""
+    mixed = mix_domains(_table(spark, folder, "documents"), domain_labels(_table(spark, folder, "labels")), DOMAIN_WEIGHTS)
+    return mixed.select(
+        "doc_id", "n_words", *[F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(DOMAIN_WEIGHTS)], "rate", "copies"
+    )

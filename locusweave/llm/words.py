@@ -145,3 +145,12 @@ def text_slices(batch: pa.RecordBatch, text_column: int, max_bytes: int = 8 << 2
         b = max(a + 1, int(np.searchsorted(where, where[a] + max_bytes, "right")) - 1)
         yield batch.slice(a, b - a)
         a = b
+
+
+def word_beginnings(data: np.ndarray, words: Words, length: int) -> np.ndarray:
+    """A hash of the first ``length`` bytes of each word, without regard to the case of A-Z."""
+    found = np.full(len(words.start), length, np.uint64)
+    for i in range(length):
+        at = words.start + i
+        found = np.where(at < words.end, join_hashes(found, _FOLDED[data[np.minimum(at, len(data) - 1)]]), found)
+    return found
