@@ -1,18 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
-
-Adaptive execution splits skewed partitions of the streamed side of an outer join, but not of the
-side whose rows are matched against it. ``salted_left_join`` handles a hot key on the right side:
-
-1. keys with more than ``hot_rows`` right rows are found with one aggregation (partial per task);
-   there are at most ``rows / hot_rows`` of them, so that list is small by construction;
-2. right rows of a hot key are spread over ``buckets`` salts by a hash of the whole row, which is
-   deterministic, so a retried task reproduces the same assignment;
-3. left rows of a hot key are repeated once per salt, every other row uses salt 0;
-4. the join runs on (keys, salt); a repeated left row whose salt bucket has no right row is dropped,
-   because a hot key always has matches in some bucket.
-
-The result equals ``left.join(right, keys, "left")`` row for row.
-"""
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -22,41 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    hot_rows: int | None = 1_000_000,
-    buckets: int = 64,
-) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` USING ``on``, with hot right-side keys split over ``buckets`` tasks.
+def counted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING ``on``, with equal rows of ``right`` joined once.
 
-    ``hot_rows=None`` gives the plain join.
+    Equal right-hand rows are counted first, mostly before the shuffle, and the joined row is repeated
+    as often. So a key with many repeated records sends only its distinct ones to the join. Skewed
+    left-hand keys are left to adaptive execution.
     """
-    on = list(on)
-    if hot_rows is None:
-        return left.join(right, on, "left")
-    hot = (
-        right.groupBy(*on)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > F.lit(int(hot_rows)))
-        .select(*on, F.lit(True).alias("__hot"))
-    )
-    payload = [c for c in right.columns if c not in on]
-    r = (
-        right.join(hot, on, "left")
-        .withColumn(
-            "__salt",
-            F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), F.lit(buckets))).otherwise(F.lit(0)),
-        )
-        .withColumn("__matched", F.lit(True))
-        .drop("__hot")
-    )
-    l = left.join(hot, on, "left").withColumn(
-        "__salt",
-        F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")).otherwise(F.array(F.lit(0).cast("bigint")))),
-    )
-    r = r.withColumn("__salt", F.col("__salt").cast("bigint"))
-    joined = l.join(r, [*on, "__salt"], "left")
-    keep = ~(F.coalesce(F.col("__hot"), F.lit(False)) & F.col("__matched").isNull())
-    return joined.where(keep).select(*on, *[c for c in left.columns if c not in on], *payload)
+    times = "rows of the right side"
+    counted = right.groupBy(*right.columns).agg(F.count(F.lit(1)).alias(times))
+    columns = [*on, *[c for c in left.columns if c not in on], *[c for c in right.columns if c not in on]]
+    joined = left.join(counted, list(on), "left")
+    return joined.withColumn(times, F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce(times, F.lit(1))))).select(*columns)

@@ -16,24 +16,19 @@ from locusweave.functions.fields import split_multivalue
 from locusweave.operators.consensus import CONSENSUS_COLUMN, consensus_damage_count, consensus_voted_count
 from locusweave.operators.graph import ancestor_closure, connected_components
 from locusweave.operators.intervals import points_in_intervals
-from locusweave.operators.joins import salted_left_join
+from locusweave.operators.joins import counted_left_join
 
 LOCUS = ["chromosome", "start", "reference", "alternate"]
 
 
 # --- annotation joins ----------------------------------------------------------------------------
 
-def clinical_consensus_annotate(
-    clinical: DataFrame, consensus: DataFrame, hot_rows: int | None = 1_000_000
-) -> DataFrame:
+def clinical_consensus_annotate(clinical: DataFrame, consensus: DataFrame) -> DataFrame:
     """Each clinical assertion with the damage consensus of every predictor record at its exact locus
-    (left join; repeats on either side multiply; no match gives NULL genename and consensus).
-
-    A locus with more than ``hot_rows`` predictor records is split over several tasks.
-    """
+    (left join; repeats on either side multiply; no match gives NULL genename and consensus)."""
     right = consensus.select(*LOCUS, "genename", CONSENSUS_COLUMN)
     left = clinical.select("VariationID", *LOCUS, "clin_sig")
-    return salted_left_join(left, right, LOCUS, hot_rows).select(
+    return counted_left_join(left, right, LOCUS).select(
         "VariationID", *LOCUS, "clin_sig", "genename", CONSENSUS_COLUMN
     )
 
@@ -48,14 +43,11 @@ def clinical_consensus_crosstab(annotated: DataFrame) -> DataFrame:
     )
 
 
-def frequency_annotate(consensus: DataFrame, population: DataFrame, hot_rows: int | None = 1_000_000) -> DataFrame:
-    """Each canonical predictor record with the population frequencies at its exact locus (left join).
-
-    A locus with more than ``hot_rows`` population rows is split over several tasks.
-    """
+def frequency_annotate(consensus: DataFrame, population: DataFrame) -> DataFrame:
+    """Each canonical predictor record with the population frequencies at its exact locus (left join)."""
     right = population.select(*LOCUS, "gnomad41_genome_AF", "gnomad41_genome_AF_nfe")
     left = consensus.select(*LOCUS, "genename", CONSENSUS_COLUMN)
-    return salted_left_join(left, right, LOCUS, hot_rows).select(
+    return counted_left_join(left, right, LOCUS).select(
         *LOCUS, "genename", CONSENSUS_COLUMN, "gnomad41_genome_AF", "gnomad41_genome_AF_nfe"
     )
 

@@ -39,10 +39,12 @@ def clinical_labels(clinical: DataFrame) -> DataFrame:
     loci with conflicting or other assertions get no label."""
     per_row = clinical.select(
         *LOCUS,
-        F.coalesce(F.exists("clin_sig", lambda x: x.isin(*PATHOGENIC_TERMS)), F.lit(False)).cast("int").alias("p"),
-        F.coalesce(F.exists("clin_sig", lambda x: x.isin(*BENIGN_TERMS)), F.lit(False)).cast("int").alias("b"),
+        F.explode("clin_sig").alias("term"),
+    )
+    agg = per_row.groupBy(*LOCUS).agg(
+        F.min(F.col("term").isin(*PATHOGENIC_TERMS).cast("int")).alias("p"),
+        F.min(F.col("term").isin(*BENIGN_TERMS).cast("int")).alias("b"),
     )
-    agg = per_row.groupBy(*LOCUS).agg(F.max("p").alias("p"), F.max("b").alias("b"))
     return agg.where((F.col("p") + F.col("b")) == 1).select(*LOCUS, F.col("p").cast("double").alias("label"))
 
 

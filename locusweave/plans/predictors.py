@@ -92,7 +92,7 @@ def predictor_variant_load(
     paths: str | Sequence[str],
     out: str,
     name_style: str = "brackets_trim",
-    rebalance: bool = False,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Convert the release to a table with one directory per chromosome; returns the written table.
 
@@ -114,7 +114,7 @@ def predictor_consensus_load(
     out: str,
     name_style: str = "brackets_trim",
     exclude_chromosomes: Sequence[str] = ("M",),
-    rebalance: bool = False,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Filter canonical records, add ``DamagePredCount`` and write partitioned by chromosome.
 

@@ -6,10 +6,12 @@ file per refreshed chromosome is required.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from locusweave.functions.fields import decoded_file_name, split_multivalue
 from locusweave.functions.locus import is_primary_chromosome, parse_variant_id, strip_chr_prefix
@@ -52,11 +54,19 @@ def clinvar_load(spark: SparkSession, path: str, out: str) -> DataFrame:
 # --- population frequency tables (annotation-tool layout) ----------------------------------------
 
 def _frequency_table(spark: SparkSession, paths, null: str) -> DataFrame:
-    """Chr, Start, End, Ref, Alt and frequency columns; every non-locus column is a double."""
+    """Chr, Start, End, Ref, Alt and further columns: numbers as double, anything else as its text.
+
+    Frequency columns (``AF`` in the name) are doubles by rule; the types of others are looked up in
+    the data, which takes a pass over the input.
+    """
     names = header_names(spark, paths, TSV.but(null=null))
     chrom = first_present(names, CHR_CANDIDATES, "chromosome")
     types = {chrom: "string", "Start": "bigint", "End": "bigint", "Ref": "string", "Alt": "string"}
-    return read_delimited(spark, paths, TSV.but(null=null), types=types, default_type="double", columns=names), chrom
+    types |= {name: "double" for name in names if re.search(r"AF(_|$)", name)}
+    if set(names) - set(types):
+        found = read_delimited(spark, paths, TSV.but(null=null), types=types, infer=True).schema
+        types |= {f.name: "double" for f in found if f.name not in types and isinstance(f.dataType, T.NumericType)}
+    return read_delimited(spark, paths, TSV.but(null=null), types=types, columns=names), chrom
 
 
 def gnomad_load(spark: SparkSession, path: str, out: str) -> DataFrame:
@@ -119,7 +129,8 @@ def genome_frequency_refresh(
         loaded = loaded.where(F.col("chromosome").isin(*chromosomes))
     refresh_partitions(loaded, table)
     written = read_partitioned(spark, table, chromosomes=chromosomes, schema=loaded.schema)
-    written.groupBy("chromosome").count().orderBy("chromosome").show(100)
+    for chromosome, rows in written.groupBy("chromosome").count().orderBy("chromosome").collect():
+        print(chromosome, rows)
     return ordered(written, loaded.columns)
 
 
@@ -228,7 +239,7 @@ def splice_score_load(
     df = headerless_score_load(spark, path, names, {"start": "bigint", "end": "bigint", "CADD_splice": "double"})
     if chromosomes:
         df = df.where(F.col("chromosome").isin(*chromosomes))
-    refresh_partitions(df, table)
+    refresh_partitions(df, table, one_file=False)
     return ordered(read_partitioned(spark, table, chromosomes=chromosomes, schema=df.schema), names)
 
 
@@ -280,7 +291,7 @@ def lof_shards_load(spark: SparkSession, shards, table: str) -> DataFrame:
         replace={"SYMBOL": ("symbol", qcol("SYMBOL"))},
         append=[(k, v) for k, v in parsed.items()],
     )
-    refresh_partitions(loaded, table)
+    refresh_partitions(loaded, table, one_file=False)
     written = read_back_partitioned(spark, table, loaded.columns, loaded.schema)
     print(f"rows in {table}: {written.count()}")
     return written

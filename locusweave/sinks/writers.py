@@ -51,14 +51,17 @@ def write_partitioned(
     return path
 
 
-def refresh_partitions(df: DataFrame, path: str, by: str = "chromosome") -> str:
-    """Replace only the partitions present in ``df``, each by exactly one file; others survive.
+def refresh_partitions(df: DataFrame, path: str, by: str = "chromosome", one_file: bool = True) -> str:
+    """Replace only the partitions present in ``df``; others survive.
+
+    Each gets exactly one file, written by one task. Without ``one_file`` a large partition is split
+    over several tasks and files.
 
     Uses dynamic partition overwrite as a writer option, so the session setting is left alone.
     The table is created when it does not exist.
     """
     (
-        df.repartition(by)
+        (df.repartition(by) if one_file else df.hint("rebalance", by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
@@ -109,7 +112,7 @@ def write_bundle(
         except Exception as exc:  # reported in the status table
             if on_error == "stop":
                 raise
-            return (item.name, target, "error", f"{type(exc).__name__}: {exc}".strip()[:2000] or traceback.format_exc())
+            return (item.name, target, "error", f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc())
 
     if on_error == "stop":
         rows = [run(i) for i in items]

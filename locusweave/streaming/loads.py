@@ -27,7 +27,7 @@ def stream_release_files(
     glob: str = "*.tsv.gz",
     header_from: str | None = None,
     name_style: str = "brackets_trim",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load every release file that has arrived in ``folder`` into the partitioned ``table``.
 
@@ -41,7 +41,7 @@ def stream_release_files(
         spark.readStream.schema(schema)
         .options(**RELEASE_DIALECT.reader_options())
         .option("enforceSchema", "false")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .option("pathGlobFilter", glob)
         .csv(folder)
     )

@@ -125,10 +125,10 @@ def test_approximate_summaries_within_bounds(spark, data_dir):
             assert abs(got - k) <= max(1, 0.01 * len(v)) or r[name] == v[k]
 
 
-def test_salted_left_join_equals_plain_join(spark):
+def test_counted_left_join_equals_plain_join(spark):
     from collections import Counter
 
-    from locusweave.operators.joins import salted_left_join
+    from locusweave.operators.joins import counted_left_join
 
     left = spark.createDataFrame(
         [("1", 1, "a"), ("1", 1, "b"), ("1", 2, "c"), ("2", 9, "d"), (None, 1, "e"), ("1", 1, "a")],
@@ -137,9 +137,9 @@ def test_salted_left_join_equals_plain_join(spark):
     right_rows = [("1", 1, f"r{i % 7}") for i in range(50)] + [("1", 2, "x"), ("1", 2, "x"), (None, 1, "n")]
     right = spark.createDataFrame(right_rows, "chromosome string, start long, r string")
     plain = Counter(map(tuple, left.join(right, ["chromosome", "start"], "left").select("chromosome", "start", "l", "r").collect()))
-    for hot in (None, 0, 3, 10, 100):
-        got = salted_left_join(left, right, ["chromosome", "start"], hot_rows=hot, buckets=8)
-        assert Counter(map(tuple, got.select("chromosome", "start", "l", "r").collect())) == plain
+    got = counted_left_join(left, right, ["chromosome", "start"])
+    assert got.columns == ["chromosome", "start", "l", "r"]
+    assert Counter(map(tuple, got.collect())) == plain
 
 
 def test_auto_bin_size(spark):

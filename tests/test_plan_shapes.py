@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from locusweave.operators.intervals import points_in_intervals
-from locusweave.operators.joins import salted_left_join
+from locusweave.operators.joins import counted_left_join
 from locusweave.plans import analytics as an
 
 LOC = "chromosome string, start long, reference string, alternate string"
@@ -30,12 +30,12 @@ def test_presence_flags_use_one_shuffle(spark):
     assert "Join" not in plan
 
 
-def test_salted_join_joins_on_key_and_salt(spark):
+def test_repeated_right_rows_are_counted_before_one_join(spark):
     left = spark.createDataFrame([("1", 1, "A", "G", "x")], LOC + ", l string")
     right = spark.createDataFrame([("1", 1, "A", "G", "y")], LOC + ", r string")
-    plan = _plan(salted_left_join(left, right, ["chromosome", "start", "reference", "alternate"], hot_rows=10))
+    plan = _plan(counted_left_join(left, right, ["chromosome", "start", "reference", "alternate"]))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    assert "__salt" in plan
+    assert plan.count("Join") == 1 and plan.find("HashAggregate", plan.find("Join")) > 0
 
 
 def test_rare_damaging_aggregates_before_joining(spark):
