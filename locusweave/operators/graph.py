@@ -1,4 +1,4 @@
-"""Graph algorithms as iterated joins, with lineage cut by checkpoints in the shared work folder.
+"""Graph algorithms as iterated joins, with lineage cut by tables or checkpoints in the shared work folder.
 
 Each iteration is a distributed join plus aggregation; the driver only sees a convergence count.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusweave.session import work_root
+from locusweave.session import stored, work_root
 
 
 def ancestor_closure(edges: DataFrame) -> DataFrame:
@@ -61,8 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest neighbour, then does the same for the smaller ones. Components shrink to stars in about
     log(size) rounds, so a long chain needs few of them, and the number of links never grows.
     """
-    work_root(edges.sparkSession)
-    ends = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).checkpoint()
+    ends = stored(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()), "links")
     links = (
         ends.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
@@ -70,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     seen = None
     while True:
-        links = _hang_smaller(_hang_larger(links)).checkpoint()
+        links = stored(_hang_smaller(_hang_larger(links)), "stars")
         state = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).head())
         if state == seen:
             break
