@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from locusweave.llm.words import text_slices
-from locusweave.session import work_root
+from locusweave.session import new_folder, stored
 
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path below the shared work folder that no other run uses."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back: later steps neither recompute it nor depend on executors."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["file_system", "new_folder", "stored", "with_text_columns"]
 
 
 def with_text_columns(
