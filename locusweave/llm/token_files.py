@@ -54,7 +54,7 @@ class WordEncoder:
     #: Apostrophes begin contractions and angle brackets special tokens, so both stay with the word.
     PUNCTUATION = "".join(c for c in string.punctuation if c not in "'<>")
 
-    def __init__(self, tokenizer_file: str, end_id: int, cached_characters: int = 6_000_000):
+    def __init__(self, tokenizer_file: str, end_id: int, cached_characters: int = 4_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 

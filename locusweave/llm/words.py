@@ -137,7 +137,7 @@ def marked(positions: np.ndarray, length: int, n: int) -> np.ndarray:
     return np.cumsum(change[:n]) > 0
 
 
-def text_slices(batch: pa.RecordBatch, text_column: int, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, text_column: int, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of whole rows of at most ``max_bytes`` of text (or one longer text)."""
     _, where = text_buffer(batch.column(text_column))
     a = 0
