@@ -192,12 +192,13 @@ VALIDITY_ORDER = (
 SUBMISSION_KEY = ["gene_curie", "disease_curie", "submitter_title"]
 
 
-def latest_submissions(submissions: DataFrame) -> DataFrame:
-    """Each submitter's latest submission per gene-disease pair (greatest run date, then uuid).
+def latest_submissions(submissions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each submitter's latest submission per gene-disease pair (greatest run date, then uuid), with
+    the columns ``keep`` as well.
 
     An aggregation of a struct maximum, so it needs no window sort and reduces map-side.
     """
-    best = F.max(F.struct("submitted_run_date", "uuid", "classification_title", "moi_title")).alias("best")
+    best = F.max(F.struct("submitted_run_date", "uuid", "classification_title", "moi_title", *keep)).alias("best")
     return submissions.groupBy(*SUBMISSION_KEY).agg(best, F.count_distinct("uuid").alias("n_submissions")).select(
         *SUBMISSION_KEY,
         F.col("best.uuid").alias("uuid"),
@@ -205,6 +206,7 @@ def latest_submissions(submissions: DataFrame) -> DataFrame:
         F.col("best.moi_title").alias("moi_title"),
         F.col("best.submitted_run_date").alias("submitted_run_date"),
         "n_submissions",
+        *[F.col(f"best.{c}").alias(c) for c in keep],
     )
 
 

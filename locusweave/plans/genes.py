@@ -212,3 +212,16 @@ def missense_protein_load(
     df = read_delimited(spark, path, TSV.but(null="", comment="#"), types={c: "double" for c in score_columns})
     write_single_file(df, out)
     return read_back(spark, out)
+
+
+def missense_substitution_load(spark: SparkSession, paths: dict[str, str], out: str) -> DataFrame:
+    """Amino-acid substitution scores, each file into its own table ``out/<name>``.
+
+    Returns all tables stacked, with ``table_name``; an id column that a table lacks is NULL.
+    """
+    columns = ("uniprot_id", "transcript_id", "protein_variant", "am_pathogenicity", "am_class")
+    stacked = None
+    for name, path in paths.items():
+        rows = missense_protein_load(spark, path, f"{out}/{name}").withColumn("table_name", F.lit(name))
+        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
+    return stacked.select("table_name", *columns)

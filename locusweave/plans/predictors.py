@@ -25,6 +25,7 @@ from locusweave.operators.consensus import (
 )
 from locusweave.operators.locus import locus_exprs
 from locusweave.plans.common import first_present, read_back_partitioned
+from locusweave.session import stored
 from locusweave.sinks.writers import refresh_partitions, write_partitioned
 from locusweave.sources.delimited import read_delimited, typed
 from locusweave.sources.delimited import qcol
@@ -177,3 +178,56 @@ def predictor_chromosome_refresh(
     df = read_predictor_release(spark, paths, name_style)
     refresh_partitions(df, table)
     return read_back_partitioned(spark, table, df.columns, df.schema)
+
+
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+ANY_NUMBER = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))$"
+TEXT_COLUMNS = ("chromosome", "reference", "alternate")
+
+
+def column_kinds(table: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Per column, the one kind that fits all its values (whole, decimal or text) and how many it has.
+
+    One aggregation over all rows gives every column's counts. Empty text counts as missing.
+    ``data_type`` is the type to load the column with: whole numbers beyond 64 bits load as double.
+    """
+    counts = []
+    for c in table.columns:
+        value = F.nullif(qcol(c).cast("string"), F.lit(""))
+        counts.append(F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(value).alias("n_values"),
+            F.count(F.when(value.isNull(), 1)).alias("n_missing"),
+            F.count(F.when(value.rlike(WHOLE_NUMBER), 1)).alias("n_whole"),
+            F.count(F.when(value.rlike(ANY_NUMBER), 1)).alias("n_numbers"),
+            F.count(F.when(value.rlike(WHOLE_NUMBER), value.try_cast("bigint"))).alias("n_long"),
+        ).alias(f"c{len(counts)}"))
+    rows = table.agg(*counts).select(F.inline(F.array(*[F.col(f"c{i}") for i in range(len(counts))])))
+    n = F.col("n_values")
+    kind = (
+        F.when(F.col("column_name").isin(*text_columns) | (n == 0), "text")
+        .when(F.col("n_whole") == n, "whole")
+        .when(F.col("n_numbers") == n, "decimal")
+        .otherwise("text")
+    )
+    data_type = (
+        F.when(F.col("kind") == "text", "string")
+        .when((F.col("kind") == "whole") & (F.col("n_long") == n), "bigint")
+        .otherwise("double")
+    )
+    return rows.withColumn("kind", kind).select("column_name", "kind", "n_values", "n_missing", data_type.alias("data_type"))
+
+
+def predictor_typed_load(spark: SparkSession, paths: str | Sequence[str], out: str, name_style: str = "brackets_trim") -> DataFrame:
+    """Write the release with a numeric type for every column that holds only numbers.
+
+    The files are read twice: once to find each column's kind over all files together, once to load.
+    Returns the profile of the columns (column_name, kind, n_values, n_missing).
+    """
+    as_text = {c: "string" for c in RELEASE_TYPES}
+    release = read_predictor_release(spark, paths, name_style, types=as_text)
+    profile = stored(column_kinds(release), "column-kinds")
+    types = {r["column_name"]: r["data_type"] for r in profile.collect()}  # one row per column
+    typed_columns = [qcol(c).try_cast(types[c]).alias(c) for c in release.columns]
+    write_partitioned(release.select(*typed_columns), out, rebalance=True)
+    return profile.drop("data_type")
