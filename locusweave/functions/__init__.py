@@ -9,18 +9,15 @@ from locusweave.functions.fields import (
 )
 from locusweave.functions.locus import PRIMARY_CHROMOSOMES, is_primary_chromosome, parse_variant_id, strip_chr_prefix
 from locusweave.functions.names import sanitize_name, sanitize_names, strip_version_prefix
-from locusweave.functions.votes import lof_label_verdict, prediction_code_verdict
 
 __all__ = [
     "PRIMARY_CHROMOSOMES",
     "flatten_newlines_expr",
     "is_primary_chromosome",
     "key_from_file_name",
-    "lof_label_verdict",
     "parse_gene_key",
     "parse_tagged_lists",
     "parse_variant_id",
-    "prediction_code_verdict",
     "sanitize_name",
     "sanitize_names",
     "split_multivalue",

@@ -18,19 +18,6 @@ DAMAGING_CODES = ("D", "P", "H", "M", "U")
 TOLERATED_CODES = ("T", "B", "N", "L", "A")
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _verdict(flags: Column, preds: Column, n_damage: Column, n_tolerated: Column) -> Column:
-    return (
-        F.when(flags.isNull() | preds.isNull(), F.lit(None).cast("string"))
-        .when((n_damage > n_tolerated) | ((n_damage == n_tolerated) & (n_damage > 0)), F.lit("Damage"))
-        .when(n_tolerated > n_damage, F.lit("NonDamage"))
-        .otherwise(F.lit(None).cast("string"))
-    )
-
-
 def canonical_voters(flags: Column, preds: Column, fallback_all: bool) -> Column:
     """The predictions that vote: those at positions whose flag is exactly ``YES``.
 
@@ -43,41 +30,6 @@ def canonical_voters(flags: Column, preds: Column, fallback_all: bool) -> Column
     return F.when(F.size(flags) > F.size(preds), preds).otherwise(at_yes)
 
 
-def split_flags(flags: Column | str) -> Column:
-    """The canonical flags as an array; compute it once and pass it to every vote."""
-    return F.split(_col(flags), ";", -1)
-
-
-def prediction_code_verdict(flags: Column | str, preds: Column | str, flag_array: Column | None = None) -> Column:
-    """Majority vote of one predictor's letter codes (D P H M U damaging; T B N L A not; any other
-    token abstains; case-sensitive).
-
-    ``flag_array`` is the already split flag vector, so that many predictors share one split.
-    """
-    f = split_flags(flags) if flag_array is None else flag_array
-    preds_c = _col(preds).cast("string")
-    p = F.split(preds_c, ";", -1)
-    voters = canonical_voters(f, p, fallback_all=True)
-    n_d = F.size(F.filter(voters, lambda x: x.isin(*DAMAGING_CODES)))
-    n_t = F.size(F.filter(voters, lambda x: x.isin(*TOLERATED_CODES)))
-    return _verdict(f, preds_c, n_d, n_t)
-
-
-def lof_label_verdict(flags: Column | str, preds: Column | str, flag_array: Column | None = None) -> Column:
-    """Vote of the loss-of-function word labels. Only canonical positions vote, never all.
-
-    A label containing ``Dominant`` or ``Recessive`` is damaging; one containing ``Tolerant`` and no
-    ``|`` is not. The two tests are independent.
-    """
-    f = split_flags(flags) if flag_array is None else flag_array
-    preds_c = _col(preds).cast("string")
-    p = F.split(preds_c, ";", -1)
-    voters = canonical_voters(f, p, fallback_all=False)
-    n_d = F.size(F.filter(voters, lambda x: x.contains("Dominant") | x.contains("Recessive")))
-    n_t = F.size(F.filter(voters, lambda x: x.contains("Tolerant") & ~x.contains("|")))
-    return _verdict(f, preds_c, n_d, n_t)
-
-
 # Both vote counts travel in one long: damaging votes in the low bits, non-damaging votes shifted by
 # this factor, so counting needs no per-element struct.
 _PACK = 1 << 24
@@ -120,17 +72,6 @@ def lof_vote_counts(flag_array: Column, pred_array: Column) -> Column:
     )
 
 
-def verdict_from_counts(packed: Column) -> Column:
-    """Damage / NonDamage / NULL from packed counts; NULL (a NULL input) gives NULL."""
-    d, t = unpack_counts(packed)
-    return (
-        F.when(packed.isNull(), F.lit(None).cast("string"))
-        .when((d > t) | ((d == t) & (d > 0)), F.lit("Damage"))
-        .when(t > d, F.lit("NonDamage"))
-        .otherwise(F.lit(None).cast("string"))
-    )
-
-
 # Verdict codes used while counting: 2 = Damage, 1 = NonDamage, 0 = no verdict.
 VERDICT_CODE_DAMAGE, VERDICT_CODE_TOLERATED, VERDICT_CODE_NONE = 2, 1, 0
 
@@ -144,12 +85,3 @@ def verdict_code_from_counts(packed: Column) -> Column:
         .when(t > d, F.lit(VERDICT_CODE_TOLERATED))
         .otherwise(F.lit(VERDICT_CODE_NONE))
     )
-
-
-def verdict_name(code: Column) -> Column:
-    """Damage / NonDamage / NULL from a verdict code."""
-    return (
-        F.when(code == F.lit(VERDICT_CODE_DAMAGE), F.lit("Damage"))
-        .when(code == F.lit(VERDICT_CODE_TOLERATED), F.lit("NonDamage"))
-        .otherwise(F.lit(None).cast("string"))
-    )

@@ -18,7 +18,6 @@ from locusweave.functions.votes import (
     code_vote_counts,
     lof_vote_counts,
     verdict_code_from_counts,
-    verdict_name,
 )
 from locusweave.sources.delimited import qcol
 
@@ -93,19 +92,6 @@ def verdict_codes(
     return _staged_verdicts(df, predictors, flag, lof)
 
 
-def predictor_verdicts(
-    df: DataFrame,
-    flag: str = FLAG_COLUMN,
-    lof: str = LOF_COLUMN,
-    ignored: Sequence[str] = IGNORED_PREDICTORS,
-) -> DataFrame:
-    """One row per (input row, voting predictor): columns predictor and verdict (NULL for no vote)."""
-    predictors = voting_predictors(df.columns, lof, ignored)
-    staged, codes = _staged_verdicts(df, predictors, flag, lof)
-    pairs = F.array(*[F.struct(F.lit(name).alias("predictor"), verdict_name(F.col(c)).alias("verdict")) for name, c in codes])
-    return staged.select(F.inline(pairs))
-
-
 def consensus_damage_count(c: Column | str = CONSENSUS_COLUMN) -> Column:
     """The number of Damage verdicts, the integer before ``_``."""
     col = F.col(c) if isinstance(c, str) else c

@@ -296,19 +296,19 @@ def oligogenic_gene_components(combinations: DataFrame, genes_column: str = "Gen
 
 # --- interval overlaps ---------------------------------------------------------------------------
 
-def variant_chromatin_state(positions: DataFrame, segments: DataFrame, bin_size: int | None = None) -> DataFrame:
+def variant_chromatin_state(positions: DataFrame, segments: DataFrame) -> DataFrame:
     """For each distinct (chromosome, start) position, the state of every cell whose segment covers it."""
     pts = positions.select("chromosome", "start").distinct()
     segs = segments.select("chromosome", "start", "end", "cell", F.col("name").alias("state"))
-    hits = points_in_intervals(pts, segs, bin_size, payload=("cell", "state"))
+    hits = points_in_intervals(pts, segs, payload=("cell", "state"))
     return hits.select("chromosome", "start", "cell", "state").distinct()
 
 
-def clinical_variant_gene_overlap(clinical: DataFrame, genes: DataFrame, bin_size: int | None = None) -> DataFrame:
+def clinical_variant_gene_overlap(clinical: DataFrame, genes: DataFrame) -> DataFrame:
     """Each distinct clinical position with every curated gene interval containing it."""
     pts = clinical.select("chromosome", "start").distinct()
     ivs = genes.select("chromosome", "start", "end", "entrez_gene_id", "symbol")
-    hits = points_in_intervals(pts, ivs, bin_size, payload=("entrez_gene_id", "symbol"))
+    hits = points_in_intervals(pts, ivs, payload=("entrez_gene_id", "symbol"))
     return hits.select("chromosome", "start", "entrez_gene_id", "symbol").distinct()
 
 

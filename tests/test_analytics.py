@@ -17,7 +17,7 @@ def test_points_in_intervals_matches_brute_force(spark):
     ivs += [("1", 50, 40, "backwards"), ("2", None, 20, "open"), ("2", 10, 10, "single")]
     p = spark.createDataFrame(pts, "chromosome string, start long")
     i = spark.createDataFrame(ivs, "chromosome string, start long, end long, g string")
-    got = sorted(tuple(r) for r in points_in_intervals(p, i, 100, payload=("g",)).collect())
+    got = sorted(tuple(r) for r in points_in_intervals(p, i, payload=("g",)).collect())
     want = sorted(
         (c, s, g) for (c, s), (ic, a, b, g) in itertools.product(pts, ivs)
         if s is not None and a is not None and b is not None and c == ic and a <= s <= b
@@ -142,10 +142,18 @@ def test_counted_left_join_equals_plain_join(spark):
     assert Counter(map(tuple, got.collect())) == plain
 
 
-def test_auto_bin_size(spark):
-    from locusweave.operators.intervals import auto_bin_size
+def test_long_intervals_are_copied_as_rarely_as_short_ones(spark):
+    from locusweave.operators.intervals import interval_bins
 
-    ivs = spark.createDataFrame([("1", s, s + 4999) for s in range(1, 100000, 7000)], "chromosome string, start long, end long")
-    assert auto_bin_size(ivs) == 8192
-    empty = spark.createDataFrame([], "chromosome string, start long, end long")
-    assert auto_bin_size(empty) == 1024
+    ivs = spark.createDataFrame([(1, 900), (5_000, 69_000), (1, 1_000_000), (1, 250_000_000)], "start long, end long")
+    copies = [r[0] for r in ivs.select(F.size(interval_bins(F.col("start"), F.col("end")))).collect()]
+    assert max(copies) <= 17
+
+    points = spark.createDataFrame([("1", p) for p in (1, 899, 901, 69_000, 69_001, 249_999_999)], "chromosome string, start long")
+    named = ivs.select(F.lit("1").alias("chromosome"), "start", "end", F.col("end").alias("name"))
+    got = sorted((r["start"], r["name"]) for r in points_in_intervals(points, named, payload=("name",)).collect())
+    assert got == [
+        (1, 900), (1, 1_000_000), (1, 250_000_000), (899, 900), (899, 1_000_000), (899, 250_000_000),
+        (901, 1_000_000), (901, 250_000_000), (69_000, 69_000), (69_000, 1_000_000), (69_000, 250_000_000),
+        (69_001, 1_000_000), (69_001, 250_000_000), (249_999_999, 250_000_000),
+    ]

@@ -17,7 +17,7 @@ def test_interval_join_is_an_equi_join_on_bins(spark):
     pts = spark.range(1000).select(F.lit("1").alias("chromosome"), (F.col("id") * 13).alias("start"))
     ivs = spark.range(200).select(F.lit("1").alias("chromosome"), (F.col("id") * 60).alias("start"),
                                   (F.col("id") * 60 + 90).alias("end"), F.col("id").alias("g"))
-    plan = _plan(points_in_intervals(pts, ivs, 128, payload=("g",)))
+    plan = _plan(points_in_intervals(pts, ivs, payload=("g",)))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
 

@@ -2,10 +2,8 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from locusweave.functions.votes import lof_label_verdict, prediction_code_verdict
-from locusweave.operators.consensus import damage_consensus
+from locusweave.operators.consensus import damage_consensus, verdict_codes
 
 CODE_CASES = [
     ("YES", "D", "Damage"),
@@ -34,19 +32,24 @@ LOF_CASES = [
 ]
 
 
-def _eval(spark, cases, fn):
-    df = spark.createDataFrame(cases, "f string, p string, want string")
-    return df.select("want", fn(F.col("f"), F.col("p")).alias("got")).collect()
+NAMES = {2: "Damage", 1: "NonDamage", 0: None}
+
+
+def _verdicts(spark, rows):
+    """The verdicts of a letter-code predictor and of the loss-of-function labels, row by row."""
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, VEP_canonical string, SIFT_pred string, Aloft_pred string")
+    staged, codes = verdict_codes(df, ["SIFT_pred", "Aloft_pred"])
+    return [tuple(NAMES[r[c]] for _, c in codes) for r in staged.orderBy("i").collect()]
 
 
 def test_prediction_code_truth_table(spark):
-    for r in _eval(spark, CODE_CASES, prediction_code_verdict):
-        assert r["got"] == r["want"]
+    got = _verdicts(spark, [(f, p, None) for f, p, _ in CODE_CASES])
+    assert [g[0] for g in got] == [want for _, _, want in CODE_CASES]
 
 
 def test_lof_label_truth_table(spark):
-    for r in _eval(spark, LOF_CASES, lof_label_verdict):
-        assert r["got"] == r["want"]
+    got = _verdicts(spark, [(f, None, p) for f, p, _ in LOF_CASES])
+    assert [g[1] for g in got] == [want for _, _, want in LOF_CASES]
 
 
 def _model_codes(flags, preds):
@@ -83,11 +86,7 @@ lof_vec = st.one_of(
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.tuples(flag_vec, code_vec, lof_vec), min_size=1, max_size=20))
 def test_votes_match_model(spark, rows):
-    df = spark.createDataFrame(rows, "f string, p string, l string")
-    got = df.select(prediction_code_verdict("f", "p").alias("a"), lof_label_verdict("f", "l").alias("b")).collect()
-    for (f, p, l), r in zip(rows, got):
-        assert r["a"] == _model_codes(f, p)
-        assert r["b"] == _model_lof(f, l)
+    assert _verdicts(spark, rows) == [(_model_codes(f, p), _model_lof(f, l)) for f, p, l in rows]
 
 
 def test_consensus_counts(spark):
