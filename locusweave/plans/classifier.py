@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from locusweave.operators.consensus import consensus_damage_count, consensus_voted_count
 from locusweave.plans.analytics import BENIGN_TERMS, LOCUS, PATHOGENIC_TERMS
+from locusweave.session import stored
 
 FEATURES = ["cadd", "fathmm", "af_predictor", "damage_share", "af_population", "log_af"]
 
@@ -65,6 +66,7 @@ def pathogenicity_classifier(
         .when(F.pmod(F.xxhash64(*LOCUS, F.lit(seed)), F.lit(1000)) < F.lit(int(holdout * 1000)), F.lit("test"))
         .otherwise(F.lit("train")),
     )
+    data = stored(data, "variant-features")  # read by every fitting step, the metrics and the result
     imputed = [f + "_i" for f in FEATURES]
     pipeline = Pipeline(
         stages=[

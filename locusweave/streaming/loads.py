@@ -71,7 +71,8 @@ def stream_latest_per_key(
 
     Exact repeats (same key and id) are dropped with streaming deduplication; the per-key maximum
     is a streaming aggregation in update mode. Each micro-batch's changed keys are written to
-    ``table/changes/batch_id=<n>`` (idempotent if a batch is replayed); ``read_latest`` resolves them.
+    ``table/changes/batch_id=<n>`` (idempotent if a batch is replayed). Each run ends by writing the
+    resolved state, one row per key, which ``read_latest`` reads.
     """
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values if c not in order])).alias("best")
     agg = (
@@ -97,20 +98,23 @@ def stream_latest_per_key(
         .start()
     )
     query.awaitTermination()
+    snapshot_latest(stream.sparkSession, table, key)
 
 
-def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
-    """The batch id covered by the newest committed snapshot, or None when there is none."""
+def _newest(spark: SparkSession, path: str, partition: str) -> int | None:
+    """The greatest value of a table's partition column, or None when nothing has been written."""
     from pyspark.errors import AnalysisException
 
     try:
-        snaps = spark.read.parquet(f"{table.rstrip('/')}/snapshots")
+        written = spark.read.parquet(path)
     except AnalysisException:
         return None
-    if "upto" not in snaps.columns:
-        return None
-    top = snaps.agg(F.max("upto")).head()[0]
-    return None if top is None else int(top)
+    return written.agg(F.max(partition)).head()[0] if partition in written.columns else None
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The batch id covered by the newest committed snapshot, or None when there is none."""
+    return _newest(spark, f"{table.rstrip('/')}/snapshots", "upto")
 
 
 def read_latest(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
@@ -136,8 +140,8 @@ def snapshot_latest(spark: SparkSession, table: str, key: Sequence[str]) -> int
     Nothing is deleted; the change log stays as the history. Returns the batch id covered.
     """
     root = table.rstrip("/")
-    last = spark.read.parquet(f"{root}/changes").agg(F.max("batch_id")).head()[0]
-    if last is None:
-        return None
+    last = _newest(spark, f"{root}/changes", "batch_id")
+    if last is None or last == _latest_snapshot(spark, root):
+        return last
     read_latest(spark, root, key).write.mode("overwrite").parquet(f"{root}/snapshots/upto={int(last)}")
     return int(last)

@@ -31,6 +31,8 @@ def test_latest_per_key_with_late_rows_and_restart(spark, tmp):
         stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(f"{tmp}/in")
         stream_latest_per_key(stream, f"{tmp}/t", f"{tmp}/ck", KEY, ["submitted_run_date", "uuid"],
                               ["classification_title", "moi_title"], "uuid")
+        keys = spark.read.parquet(f"{tmp}/t/snapshots").groupBy("upto", *KEY).count()
+        assert keys.where("count > 1").count() == 0  # the stored state has one row per key
         if i == 0:
             before = sorted(map(tuple, read_latest(spark, f"{tmp}/t", KEY).collect()), key=str)
             assert snapshot_latest(spark, f"{tmp}/t", KEY) is not None
