@@ -153,3 +153,19 @@ def test_gene_dossier_keeps_every_gene_once(spark):
         (2, "A", "Strong", 4, 0, 0, 2, 0, None),
         (3, "B", None, 0, 5, 2, 0, 0, 1),
     ]
+
+
+def test_substitution_tables_are_stacked(spark, tmp):
+    from locusweave.plans.genes import missense_substitution_load
+    from tests.conftest import write_text
+
+    tail = "protein_variant\tam_pathogenicity\tam_class\n"
+    paths = {
+        "proteins": write_text(f"{tmp}/p.tsv.gz", "# scores\nuniprot_id\t" + tail + "P1\tA1C\t0.5\tx\nP1\tA1C\t0.5\tx\n", gz=True),
+        "isoforms": write_text(f"{tmp}/i.tsv.gz", "# scores\ntranscript_id\t" + tail + "T1\tA1C\t\tx\n", gz=True),
+    }
+    assert _rows(missense_substitution_load(spark, paths, f"{tmp}/out")) == [
+        ("isoforms", None, "T1", "A1C", None, "x"),
+        ("proteins", "P1", None, "A1C", 0.5, "x"),
+        ("proteins", "P1", None, "A1C", 0.5, "x"),
+    ]
