@@ -14,41 +14,39 @@ from locusweave.session import stored, work_root
 def ancestor_closure(edges: DataFrame) -> DataFrame:
     """Every (node, ancestor, distance) reachable over ``edges`` (columns child, parent).
 
-    Path doubling: each round joins the closure with itself and keeps the fewest edges per pair, so
-    after round k every pair within 2**k edges has its shortest distance. An ontology of depth D
-    needs about log2(D) + 1 rounds. A node is never its own ancestor, and cycles end. A round stops
-    the loop when neither the pair count nor the distance total changes (pairs are only added and
-    distances only shrink, so equal totals mean no change).
+    Path doubling: each round joins the pairs that the last round found or shortened with all pairs,
+    on either side, and keeps the fewest edges per pair. After round k every pair within 2**k edges
+    has its shortest distance, so an ontology of depth D needs about log2(D) + 1 rounds. The loop ends
+    with a round that changes nothing. A node is never its own ancestor, and cycles end.
     """
     work_root(edges.sparkSession)
-    e = edges.select("child", "parent").where(
-        F.col("child").isNotNull() & F.col("parent").isNotNull() & (F.col("child") != F.col("parent"))
-    )
     closure = (
-        e.groupBy(F.col("child").alias("node"), F.col("parent").alias("ancestor"))
-        .agg(F.lit(1).alias("distance"))
+        edges.select(F.col("child").alias("node"), F.col("parent").alias("ancestor"))
+        .where(F.col("node") != F.col("ancestor"))
+        .distinct()
+        .select("node", "ancestor", F.lit(1).alias("distance"), F.lit(True).alias("changed"))
         .checkpoint()
     )
-    stats = closure.agg(F.count(F.lit(1)), F.sum("distance")).head()
-    while True:
-        a, b = closure.alias("a"), closure.alias("b")
-        longer = a.join(b, F.col("a.ancestor") == F.col("b.node")).select(
-            F.col("a.node").alias("node"),
-            F.col("b.ancestor").alias("ancestor"),
-            (F.col("a.distance") + F.col("b.distance")).alias("distance"),
-        )
-        merged = (
-            closure.unionByName(longer)
-            .where(F.col("node") != F.col("ancestor"))
+    while not closure.where("changed").isEmpty():
+        changed = closure.where("changed")
+        longer = _joined_paths(changed, closure).unionByName(_joined_paths(closure.where("NOT changed"), changed))
+        closure = (
+            closure.withColumn("changed", F.lit(False))
+            .unionByName(longer.withColumn("changed", F.lit(True)))
             .groupBy("node", "ancestor")
-            .agg(F.min("distance").alias("distance"))
+            .agg(F.min(F.struct("distance", "changed")).alias("best"))  # of equal distances, the old one
+            .select("node", "ancestor", "best.distance", "best.changed")
             .checkpoint()
         )
-        new_stats = merged.agg(F.count(F.lit(1)), F.sum("distance")).head()
-        closure = merged
-        if tuple(new_stats) == tuple(stats):
-            return closure
-        stats = new_stats
+    return closure.drop("changed")
+
+
+def _joined_paths(lower: DataFrame, upper: DataFrame) -> DataFrame:
+    """Paths of ``lower`` carried on by those of ``upper`` that begin where they end."""
+    a, b = lower.alias("a"), upper.alias("b")
+    return a.join(b, F.col("a.ancestor") == F.col("b.node")).where(F.col("a.node") != F.col("b.ancestor")).select(
+        "a.node", "b.ancestor", (F.col("a.distance") + F.col("b.distance")).alias("distance")
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
