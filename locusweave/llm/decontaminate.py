@@ -95,7 +95,14 @@ def mark_benchmark_words(
 
 
 def _scan(documents: DataFrame, text_col: str, sets, earlier: bool) -> DataFrame:
-    names = documents.columns
+    # The new marks replace columns of their names, so earlier ones are carried under names of their own.
+    prefix = "earlier_"
+    while any(name.lower().startswith(prefix) for name in documents.columns):
+        prefix += "_"
+    carried = [prefix + name for name in ("hit_words", "items")] if earlier else []
+    if earlier:
+        documents = documents.withColumnsRenamed({name.removeprefix(prefix): name for name in carried}).drop("n_words")
+    places = [documents.columns.index(name) for name in carried]
 
     def compute(batch: pa.RecordBatch, text_at: int) -> list[pa.Array]:
         data, offsets = text_buffer(batch.column(text_at))
@@ -119,12 +126,12 @@ def _scan(documents: DataFrame, text_col: str, sets, earlier: bool) -> DataFrame
         found = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(inside - words.first[text], pa.int32()))
         named = [sorted(items.get(i, ())) for i in range(len(batch))]
         if earlier:
-            before = [batch.column(names.index(x)).to_pylist() for x in ("hit_words", "items")]
+            before = [batch.column(place).to_pylist() for place in places]
             found = pa.array([sorted({*a, *b}) for a, b in zip(before[0], found.to_pylist())], pa.list_(pa.int32()))
             named = [sorted({*a, *b}) for a, b in zip(before[1], named)]
         return [pa.array(np.diff(words.first), pa.int64()), found, pa.array(named, pa.list_(pa.string()))]
 
-    return with_text_columns(documents, text_col, "n_words long, hit_words array<int>, items array<string>", compute)
+    return with_text_columns(documents, text_col, "n_words long, hit_words array<int>, items array<string>", compute).drop(*carried)
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

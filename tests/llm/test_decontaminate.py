@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from locusweave.llm.decontaminate import mark_benchmark_words, remove_contaminated
+from locusweave.llm.decontaminate import benchmark_windows, mark_benchmark_words, remove_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -57,3 +57,16 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert [tuple(r) for r in mark_benchmark_words(docs, none).collect()] == [(1, "some words", 2, [], [])]
     assert mark_benchmark_words(docs.limit(0), none).count() == 0
+
+
+def test_marks_of_earlier_parts_are_kept(spark):
+    # Made-up items; every document quotes two of them, whose windows fall in different parts.
+    items = [(i, " ".join(f"i{i}w{k}" for k in range(6))) for i in range(8)]
+    docs = [(i, f"{items[i][1]} between {items[(i + 3) % 8][1]}", "own") for i in range(8)] + [(8, "nothing of them", None)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, earlier_items string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert benchmark_windows(benchmark, n=4).count() == 24
+    marked = mark_benchmark_words(df, benchmark, n=4, windows_at_once=9)
+    assert marked.columns == [*df.columns, "n_words", "hit_words", "items"]
+    assert sorted(map(tuple, marked.collect())) == [(*d, *slow(d[1], items, 4)) for d in docs]
+    assert [r.doc_id for r in remove_contaminated(df, benchmark, n=4, windows_at_once=9).collect()] == [8]
