@@ -24,7 +24,8 @@ def _window_text(data: np.ndarray, words: Words, at: int, length: int) -> bytes:
 def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", n: int = 10) -> DataFrame:
     """(length, hash, window, items): each distinct window of ``n`` item words and the items that have it.
 
-    An item with fewer words is one window of its own length; an item without words has none.
+    An item with fewer words is one window of its own length; an item without words has none. Items with
+    a null id have windows like any other, but no name in ``items``.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +44,6 @@ def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col:
 
     return (
         benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).cast("string").alias("text"))
-        .where("item is not null")
         .mapInArrow(rows, "length int, hash long, window binary, item string")
         .groupBy("length", "hash", "window")
         .agg(F.collect_set("item").alias("items"))

@@ -70,3 +70,13 @@ def test_marks_of_earlier_parts_are_kept(spark):
     assert marked.columns == [*df.columns, "n_words", "hit_words", "items"]
     assert sorted(map(tuple, marked.collect())) == [(*d, *slow(d[1], items, 4)) for d in docs]
     assert [r.doc_id for r in remove_contaminated(df, benchmark, n=4, windows_at_once=9).collect()] == [8]
+
+
+def test_items_without_id_are_found(spark):
+    # Made-up items; one has no id, and one text is there with and without an id.
+    items = [(None, "a text that nobody named"), (None, "shared by two of them"), (4, "shared by two of them")]
+    docs = [(1, "see a text that nobody named here"), (2, "it is shared by two of them"), (3, "neither")]
+    df, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {r.doc_id: (r.hit_words, r["items"]) for r in mark_benchmark_words(df, benchmark, n=5).collect()}
+    assert got == {1: ([1, 2, 3, 4, 5], []), 2: ([2, 3, 4, 5, 6], ["4"]), 3: ([], [])}
+    assert [r.doc_id for r in remove_contaminated(df, benchmark, n=5).collect()] == [3]
