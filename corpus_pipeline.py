@@ -37,7 +37,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose fitted rate takes them, so that the domains' words have their target shares.
 
-    The total is set so that no domain needs repeated documents; each is taken once or not at all.
+    Each is taken once or not at all. Prose is kept whole, and so is other text that falls short of its share.
     """
     mixed = mix_domains(docs, domain_labels(spark.read.parquet(f"{sf_dir}/labels.parquet")), DOMAIN_WEIGHTS)
     return docs.join(mixed.where("copies = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

@@ -80,9 +80,11 @@ def _rate(steps: list[list[float]]) -> Column:
 def fit_rates(members: DataFrame, weights: list[float], total_words: float | None = None, tolerance: float = 1e-3, most_steps: int = 40) -> DataFrame:
     """``members`` (doc_id, n_words, posterior) with a ``rate`` for every document.
 
-    ``weights`` are the domains' shares of the words wanted, ``total_words`` their sum. Without it the
-    sum is the largest for which no domain has to repeat its documents. Domains without any words
-    can't be matched and are left out of the sum.
+    ``weights`` are the domains' shares of the words wanted, ``total_words`` their sum; a domain with
+    fewer words than its share then repeats its documents. Without ``total_words`` the domain of the
+    largest weight is taken whole and the others are cut to their shares beside it; one that falls short
+    of its share is taken whole too, and never makes the others smaller. Domains without any words can't
+    be matched and are left out of the sum.
 
     The steps minimise the squared differences between expected and wanted words, each scaled by the
     words the domain has; with this scaling a step length of 1 never overshoots.
@@ -99,8 +101,11 @@ def fit_rates(members: DataFrame, weights: list[float], total_words: float | Non
     if not usable:
         return members.withColumn("rate", F.lit(1.0))
     share = sum(weights[k] for k in usable)
-    total = total_words if total_words is not None else min(there[k] / weights[k] for k in usable) * share
+    main = max(usable, key=lambda k: weights[k])
+    total = total_words if total_words is not None else there[main] / weights[main] * share
     wanted = [total * weights[k] / share if k in usable else 0.0 for k in domains]
+    if total_words is None:
+        wanted = [min(a, b) for a, b in zip(wanted, there)]
     steps, now = [], there
     while len(steps) < most_steps and max(abs(a - b) for a, b in zip(now, wanted)) > tolerance * total:
         steps.append([(a - b) / n if n > 0 else 0.0 for a, b, n in zip(now, wanted, there)])

@@ -101,7 +101,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to take every document so that 95 % of the words are prose and 5 % other text."""
+    """How often to take every document so that 95 % of the words are prose and 5 %, or all there is, other text."""
     mixed = mix_domains(_table(spark, folder, "documents"), domain_labels(_table(spark, folder, "labels")), DOMAIN_WEIGHTS)
     return mixed.select(
         "doc_id", "n_words", *[F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(DOMAIN_WEIGHTS)], "rate", "copies"
