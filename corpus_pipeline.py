@@ -17,10 +17,10 @@ from locusweave.llm.toxicity import train_chain
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier chain doesn't call toxic."""
+    """Documents that the classifier chain doesn't call toxic; without usable labels it calls none so."""
     labels = toxicity_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = train_chain(docs, labels, TOXICITY_CATEGORIES).score(docs)
-    return scored.where(F.col("p_toxic") < TOXIC_FROM).select(*docs.columns)
+    return scored.where(F.coalesce(F.col("p_toxic") < TOXIC_FROM, F.lit(True))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def domain_posteriors(
     """(doc_id, n_words, posterior) for every row; ``posterior`` has a probability for each of ``domains``.
 
     The classifier judges the style of a text. It is fitted to up to ``most_rows`` rows of ``labelled``
-    (id, domain), chosen by a hash of their id. Without usable rows every domain is equally likely.
+    (id, domain), chosen by a hash of their id. Without usable rows the probabilities are null.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("double") - 1
     wanted = labelled.select(F.col(id_col).alias("doc_id"), number.alias("label")).where("label >= 0")
@@ -59,8 +59,8 @@ def domain_posteriors(
     rows = _with_style(texts)
     seen = [int(r[0]) for r in training.select("label").distinct().collect()]
     if len(seen) < 2:
-        sure = [float(i in seen) if seen else 1 / len(domains) for i in range(len(domains))]
-        return rows.select("doc_id", "n_words", F.array(*map(F.lit, sure)).alias("posterior"))
+        sure = [float(i in seen) if seen else None for i in range(len(domains))]
+        return rows.select("doc_id", "n_words", F.array(*[F.lit(x).cast("double") for x in sure]).alias("posterior"))
     model = LogisticRegression(featuresCol="style", family="multinomial", maxIter=40, regParam=1e-4, tol=1e-5).fit(training)
     found = vector_to_array("probability")
     return model.transform(rows).select(

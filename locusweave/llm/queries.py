@@ -94,10 +94,13 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely every document is of low quality and, knowing that, toxic; ``toxic`` marks likely ones."""
+    """How likely every document is of low quality and, knowing that, toxic; ``toxic`` marks likely ones.
+
+    Without usable labels the probabilities are null and no document is marked.
+    """
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     chain = train_chain(documents, toxicity_labels(_table(spark, folder, "labels")), TOXICITY_CATEGORIES)
-    return chain.score(documents).drop("text").withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)
+    return chain.score(documents).drop("text").withColumn("toxic", F.coalesce(F.col("p_toxic") >= TOXIC_FROM, F.lit(False)))
 
 
 def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:

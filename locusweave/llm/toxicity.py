@@ -100,7 +100,10 @@ def _dense(earlier: list[np.ndarray], n: int) -> np.ndarray:
 
 @dataclass
 class ClassifierChain:
-    """``marks``: the sorted hashes that the models know; ``weights``: an array for each category."""
+    """``marks``: the sorted hashes that the models know; ``weights``: an array for each category.
+
+    A chain without weights has learnt nothing and gives null probabilities.
+    """
 
     categories: list[str]
     marks: np.ndarray
@@ -123,6 +126,8 @@ class ClassifierChain:
         """``documents`` with p_<category> columns; a text without words is judged by its style."""
 
         def compute(batch: pa.RecordBatch, text_at: int) -> list[pa.Array]:
+            if not self.weights:
+                return [pa.nulls(len(batch), pa.float64()) for _ in self.categories]
             text, mark, _ = text_marks(batch.column(text_at))
             return list(map(pa.array, self.probabilities(*self.known(text, mark), len(batch))))
 
@@ -137,7 +142,7 @@ def train_chain(
 
     ``labels`` has the id and a 0/1 column for each category; rows with a null in any are left out. A
     third of the rows serves to choose the ``marks_each`` marks that tell most about each category; the
-    models are fitted to the others. Without labelled rows every probability is one half.
+    models are fitted to the others. Without labelled rows every probability is null.
     """
     wanted = labels.select(F.col(id_col).cast("long").alias("doc_id"), *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -175,6 +180,8 @@ def train_chain(
     table = fitting.drop("marks").join(hits, "doc_id", "left").orderBy("doc_id").toArrow()
     lists = [x or [] for x in table["marks"].to_pylist()]
     n = len(lists)
+    if not n:
+        return chain
     row = np.repeat(np.arange(n), [len(x) for x in lists])
     row, column = chain.known(row, np.array([m for x in lists for m in x], np.int64).view(np.uint64))
     fold = np.arange(n) % folds

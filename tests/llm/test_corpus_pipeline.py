@@ -3,6 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from locusweave.llm.queries import toxicity_scores
 
 PLAIN = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("lan", "rit", "mos", "tel")]
 
@@ -19,3 +20,12 @@ def docs(spark):
 def test_scarce_domain_does_not_cut_the_others(spark, docs, tmp):
     docs.selectExpr("doc_id", "int(doc_id % 100 > 0) quality", "0 toxic").write.parquet(f"{tmp}/labels.parquet")
     assert corpus_pipeline.mix_to_weights(spark, docs, tmp).count() == 1000
+
+
+@pytest.mark.parametrize("labels", ["doc_id < 0", "doc_id >= 0"])
+def test_nothing_is_dropped_without_usable_labels(spark, docs, tmp, labels):
+    docs.write.parquet(f"{tmp}/documents.parquet")
+    docs.where(labels).selectExpr("doc_id", "int(null) quality", "0 toxic").write.parquet(f"{tmp}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, tmp).count() == 1000
+    assert corpus_pipeline.mix_to_weights(spark, docs, tmp).count() == 1000
+    assert toxicity_scores(spark, tmp).where("p_toxic is null and not toxic").count() == 1000
