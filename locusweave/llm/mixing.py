@@ -21,13 +21,13 @@ from locusweave.llm.storage import stored
 
 def text_style(text: Column) -> dict[str, Column]:
     """Measures of a text that tell prose from lists, markup, shouting and repetition."""
-    words = F.split(F.coalesce(text, F.lit("")), " ")
-    size, length = F.size(words), F.greatest(F.length(text), F.lit(1))
+    pieces = F.split(F.coalesce(text, F.lit("")), " ")
+    size, length = F.size(pieces), F.greatest(F.length(text), F.lit(1))
     bare = F.length(F.translate(text, "!&*$%#|@<>{}[]=+_~^/\\", ""))
     return {
-        "n_words": size.cast("double"),
+        "n_words": F.regexp_count(text, F.lit(r"\S+")).cast("double"),
         "long": F.log1p(size),
-        "distinct": F.size(F.array_distinct(words)) / size,
+        "distinct": F.size(F.array_distinct(pieces)) / size,
         "word_length": length / size / 10,
         "signs": 1 - bare / length,
         "upper": (F.upper(text) == text).cast("double"),

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from locusweave.llm.mixing import fit_rates, mix_domains
+from locusweave.llm.mixing import domain_posteriors, fit_rates, mix_domains
 from locusweave.llm.toxicity import train_chain
 
 PLAIN = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("lan", "rit", "mos", "tel")]
@@ -60,3 +60,9 @@ def test_rates_match_soft_memberships(spark):
     sums = [sum(r.posterior[k] * r.n_words * r.rate for r in got) for k in range(3)]
     # The second and third memberships are in a fixed ratio, so only their sum can be met.
     assert abs(sums[0] - 50_000) < 15_000 and abs(sum(sums) - 100_000) < 15_000
+
+
+def test_words_are_runs_between_white_space(spark, texts):
+    rows = [(1, "one\ntwo\tthree"), (2, "  a  b "), (3, ""), (4, None), (5, " \n"), (6, "word")]
+    got = domain_posteriors(spark.createDataFrame(rows, "doc_id long, text string"), texts.selectExpr("doc_id", "'prose' domain"), ["prose"])
+    assert {r.doc_id: r.n_words for r in got.collect()} == {1: 3, 2: 2, 3: 0, 4: 0, 5: 0, 6: 1}
