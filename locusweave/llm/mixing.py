@@ -1,15 +1,17 @@
 """Mixing documents to target weights when nobody knows for sure which domain each belongs to.
 
 A classifier trained on the labelled documents gives every document a probability for each domain.
-Projected gradient steps then fit how often to take each document, so that the expected tokens of
-the domains match their targets. Each step needs one sum per domain over all documents; the driver
-never holds more than those. Everything runs as DataFrame operations.
+Newton steps then fit how often to take each document, so that the expected words of the domains
+match their targets. Each step needs a few sums per domain over all documents; the driver never
+holds more than those. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -68,16 +70,13 @@ def domain_posteriors(
     )
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    """How often a document is taken after the given gradient steps from 1, never below 0."""
-    rate = F.lit(1.0)
-    for step in steps:
-        move = reduce(lambda a, b: a + b, [F.col("posterior")[k] * F.lit(x) for k, x in enumerate(step)])
-        rate = F.greatest(rate - move, F.lit(0.0))
-    return rate
+def _rate(prices: np.ndarray) -> Column:
+    """How often a document is taken when each domain it belongs to has a price; never below 0."""
+    cost = reduce(lambda a, b: a + b, [F.col("posterior")[k] * F.lit(float(x)) for k, x in enumerate(prices)])
+    return F.greatest(F.lit(1.0) - cost, F.lit(0.0))
 
 
-def fit_rates(members: DataFrame, weights: list[float], total_words: float | None = None, tolerance: float = 1e-3, most_steps: int = 40) -> DataFrame:
+def fit_rates(members: DataFrame, weights: list[float], total_words: float | None = None, tolerance: float = 1e-3) -> DataFrame:
     """``members`` (doc_id, n_words, posterior) with a ``rate`` for every document.
 
     ``weights`` are the domains' shares of the words wanted, ``total_words`` their sum; a domain with
@@ -86,31 +85,55 @@ def fit_rates(members: DataFrame, weights: list[float], total_words: float | Non
     of its share is taken whole too, and never makes the others smaller. Domains without any words can't
     be matched and are left out of the sum.
 
-    The steps minimise the squared differences between expected and wanted words, each scaled by the
-    words the domain has; with this scaling a step length of 1 never overshoots.
+    Of all rates that meet the targets, those nearest to 1 are taken. They follow from one price for each
+    domain, found by Newton steps on a convex function, so their number doesn't depend on how much the
+    domains overlap. If no rates meet the targets, the nearest sums are taken and a warning names the gap.
     """
     members = stored(members, "domain-members")
     domains = range(len(weights))
-
-    def expected(rate: Column) -> list[float]:
-        sums = [F.sum(F.col("posterior")[k] * F.col("n_words") * rate) for k in domains]
-        return [x or 0.0 for x in members.agg(*sums).head()]
-
-    there = expected(F.lit(1.0))
+    n, p = F.col("n_words"), [F.col("posterior")[k] for k in domains]
+
+    def sums(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Half the sum of squared rates, the domains' expected words, and how these fall with the prices."""
+        rate = _rate(prices)
+        pairs = [F.sum(F.when(rate > 0, p[i] * p[j] * n)) for i in domains for j in domains]
+        found = members.agg(F.sum(rate * rate * n) / 2, *[F.sum(x * n * rate) for x in p], *pairs).head()
+        square, *rest = [float(x or 0) for x in found]
+        return square, np.array(rest[: len(weights)]), np.array(rest[len(weights) :]).reshape(len(weights), -1)
+
+    prices = np.zeros(len(weights))
+    square, now, slope = sums(prices)
+    there = now.tolist()
     usable = [k for k in domains if there[k] > 0 and weights[k] > 0]
     if not usable:
         return members.withColumn("rate", F.lit(1.0))
     share = sum(weights[k] for k in usable)
     main = max(usable, key=lambda k: weights[k])
     total = total_words if total_words is not None else there[main] / weights[main] * share
-    wanted = [total * weights[k] / share if k in usable else 0.0 for k in domains]
+    wanted = np.array([total * weights[k] / share if k in usable else 0.0 for k in domains])
     if total_words is None:
-        wanted = [min(a, b) for a, b in zip(wanted, there)]
-    steps, now = [], there
-    while len(steps) < most_steps and max(abs(a - b) for a, b in zip(now, wanted)) > tolerance * total:
-        steps.append([(a - b) / n if n > 0 else 0.0 for a, b, n in zip(now, wanted, there)])
-        now = expected(_rate(steps))
-    return members.withColumn("rate", _rate(steps))
+        wanted = np.minimum(wanted, there)
+    # A slight pull of the prices to 0 keeps them finite where the targets can't be met.
+    pull = 1e-6 * np.maximum(there, 1.0)
+    while np.abs(now - wanted).max() > tolerance * total:
+        uphill = wanted - now + pull * prices
+        step = -np.linalg.solve(slope + np.diag(pull), uphill)
+        value, fall, length = square + wanted @ prices + pull @ prices**2 / 2, -uphill @ step, 1.0
+        if fall <= 1e-9 * total:
+            break
+        while True:
+            tried = prices + length * step
+            square, now, slope = sums(tried)
+            if square + wanted @ tried + pull @ tried**2 / 2 <= value - 1e-4 * length * fall or length < 1e-6:
+                break
+            length /= 2
+        prices = tried
+        if length < 1e-6:
+            break
+    gap = np.abs(now - wanted).max()
+    if gap > tolerance * total:
+        warnings.warn(f"No rates give the domains {wanted.round().tolist()} words; the nearest are {now.round().tolist()}", stacklevel=2)
+    return members.withColumn("rate", _rate(prices))
 
 
 def mix_domains(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], total_words: float | None = None, **options) -> DataFrame:

@@ -66,3 +66,18 @@ def test_words_are_runs_between_white_space(spark, texts):
     rows = [(1, "one\ntwo\tthree"), (2, "  a  b "), (3, ""), (4, None), (5, " \n"), (6, "word")]
     got = domain_posteriors(spark.createDataFrame(rows, "doc_id long, text string"), texts.selectExpr("doc_id", "'prose' domain"), ["prose"])
     assert {r.doc_id: r.n_words for r in got.collect()} == {1: 3, 2: 2, 3: 0, 4: 0, 5: 0, 6: 1}
+
+
+def test_overlapping_domains_meet_their_targets(spark):
+    rows = [(i, 100, [p := 0.45 + 0.1 * (i % 2), 1 - p]) for i in range(400)]
+    members = spark.createDataFrame(rows, "doc_id long, n_words long, posterior array<double>")
+
+    def words(weights):
+        got = fit_rates(members, weights, total_words=40_000.0).collect()
+        assert min(r.rate for r in got) >= 0
+        return [sum(r.posterior[k] * r.n_words * r.rate for r in got) for k in range(2)]
+
+    assert words([0.54, 0.46]) == pytest.approx([21_600, 18_400], abs=40)
+    with pytest.warns(UserWarning, match="No rates give"):
+        # At most 55 % of any document's words belong to the first domain.
+        assert words([0.7, 0.3])[0] > 21_000
