@@ -24,9 +24,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash_groups(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, before rows without an id.
+
+    Among rows of the same id a hash of the whole row decides. Ids may be null or repeated, so the rows
+    get keys of their own, in a table that keeps them the same for every later step.
+    """
+    keyed = stored(docs.withColumns({"row_key": F.monotonically_increasing_id(), "row_hash": F.xxhash64(*docs.columns)}), "keyed-documents")
+    groups = simhash_groups(keyed, id_col="row_key", shingle_words=4, max_bits=4).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash", "row_key")
+    first = keyed.select("row_key", order.alias("order")).join(groups, "row_key").groupBy("component_id").agg(F.min("order").alias("order"))
+    others = keyed.select("row_key").join(first.select("order.row_key"), "row_key", "left_anti")
+    return keyed.join(others, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,11 @@ def test_nothing_is_dropped_without_usable_labels(spark, docs, tmp, labels):
     assert corpus_pipeline.drop_toxic(spark, docs, tmp).count() == 1000
     assert corpus_pipeline.mix_to_weights(spark, docs, tmp).count() == 1000
     assert toxicity_scores(spark, tmp).where("p_toxic is null and not toxic").count() == 1000
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, docs):
+    a, b, c, d = (r.text for r in docs.where("doc_id in (1, 2, 3, 4)").orderBy("doc_id").collect())
+    # Made-up copies: with ids of their own, without ids, with the same id, and an id that two texts share.
+    rows = [(9, a), (5, a), (None, a), (None, b), (None, b), (7, c), (7, c), (5, d), (3, d)]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([(5, a), (None, b), (7, c), (3, d)], key=repr)
