@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from locusweave.llm.decontaminate import mark_benchmark_words
 from locusweave.llm.exact_dedup import exact_duplicates
 from locusweave.llm.licenses import scan_licenses
+from locusweave.llm.line_dedup import drop_shared_lines
 from locusweave.llm.mixing import mix_domains
 from locusweave.llm.repeats import remove_repeated_passages
 from locusweave.llm.simhash import simhash_groups
@@ -109,3 +110,8 @@ def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select(
         "doc_id", "n_words", *[F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(DOMAIN_WEIGHTS)], "rate", "copies"
     )
+
+
+def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because later documents have them too."""
+    return drop_shared_lines(_table(spark, folder, "documents"), min_characters=20, min_documents=3).drop("text")
