@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusweave.llm.decontaminate import mark_benchmark_words
 from locusweave.llm.exact_dedup import exact_duplicates
 from locusweave.llm.licenses import scan_licenses
 from locusweave.llm.line_dedup import drop_shared_lines
+from locusweave.llm.merkle import leaf_hash, merkle_manifest, proof_root
 from locusweave.llm.mixing import mix_domains
 from locusweave.llm.repeats import remove_repeated_passages
 from locusweave.llm.simhash import simhash_groups
@@ -115,3 +116,23 @@ def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses because later documents have them too."""
     return drop_shared_lines(_table(spark, folder, "documents"), min_characters=20, min_documents=3).drop("text")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document that it belongs to the table's root hash, and whether a copy still does.
+
+    The copy of every second document, chosen by a checksum of its id, has lost its line breaks.
+    """
+    documents = _table(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return leaf_hash(*[F.col(name) for name in ("doc_id", "source", "lang", "n_chars")], text)
+
+    text = F.col("text")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    hashed = documents.select("doc_id", "source", leaf(text).alias("leaf"), leaf(F.when(altered, F.translate(text, "\n", "")).otherwise(text)).alias("copy"))
+    proven = merkle_manifest(hashed, keep=("copy",)).withColumn("folded_root", proof_root(F.col("copy"), F.col("proof")))
+    siblings = F.array_join(F.flatten(F.transform("proof", lambda step: step["siblings"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
