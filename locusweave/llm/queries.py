@@ -13,6 +13,7 @@ from locusweave.llm.licenses import scan_licenses
 from locusweave.llm.line_dedup import drop_shared_lines
 from locusweave.llm.merkle import leaf_hash, merkle_manifest, proof_root
 from locusweave.llm.mixing import mix_domains
+from locusweave.llm.phrases import mine_phrases
 from locusweave.llm.repeats import remove_repeated_passages
 from locusweave.llm.simhash import simhash_groups
 from locusweave.llm.storage import new_folder
@@ -136,3 +137,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
     )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most."""
+    return mine_phrases(_table(spark, folder, "documents"), min_count=100, longest=5, top=2000)
