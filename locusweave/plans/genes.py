@@ -23,6 +23,7 @@ from locusweave.sinks.writers import write_parallel, write_single_file
 from locusweave.sources.delimited import qcol, read_delimited, typed
 from locusweave.sources.dialect import TSV, Dialect, separator
 from locusweave.sources.files import parse_member_lines, read_archive_lines
+from locusweave.sources.splits import read_in_ranges
 
 KEY_CANDIDATES = ("#EntrezGeneID_GeneSymbol", "EntrezGeneID_GeneSymbol")
 
@@ -190,11 +191,11 @@ def gene_disease_validity_load(
 ) -> DataFrame:
     """Quoted gene-disease validity submissions whose fields hold line breaks.
 
-    Read as multi-line quoted TSV with the doubled-quote escape; each line feed in a field or name
+    Read as quoted TSV with the doubled-quote escape, a large file by many tasks; each line feed in a field or name
     becomes one space. Timestamps are UTC text in ``timestamp_format``; every other column is text.
     """
     dialect = TSV.but(null="", multiline=True, escape='"', options={"lineSep": "\n"})
-    df = flatten_newlines(read_delimited(spark, path, dialect))
+    df = flatten_newlines(read_in_ranges(spark, path, dialect))
     replace = {}
     for c in timestamp_columns:
         if c in df.columns:

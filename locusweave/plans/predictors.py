@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from locusweave.operators.consensus import (
 from locusweave.operators.locus import locus_exprs
 from locusweave.plans.common import first_present, read_back_partitioned
 from locusweave.session import stored
-from locusweave.sinks.writers import refresh_partitions, write_partitioned
+from locusweave.sinks.writers import refresh_partitions, write_by_position, write_partitioned
 from locusweave.sources.delimited import read_delimited, typed
 from locusweave.sources.delimited import qcol
 from locusweave.sources.dialect import Dialect
@@ -82,9 +82,14 @@ def read_predictor_release(
     name_style: str = "brackets_trim",
     types: dict | None = None,
     exclude_chromosomes: Sequence[str] = (),
+    read: Callable[..., DataFrame] = read_delimited,
 ) -> DataFrame:
-    """Read the release with one schema for the whole table and conform it (one scan, no shuffle)."""
-    raw = read_delimited(spark, paths, RELEASE_DIALECT)
+    """Read the release with one schema for the whole table and conform it (one scan, no shuffle).
+
+    ``read_delimited`` takes one task for each gzipped file. Published releases are block-gzip, of which
+    ``read=read_in_ranges`` reads every file with many tasks.
+    """
+    raw = read(spark, paths, RELEASE_DIALECT)
     return conform_predictor_release(raw, name_style, types, exclude_chromosomes)
 
 
@@ -94,13 +99,17 @@ def predictor_variant_load(
     out: str,
     name_style: str = "brackets_trim",
     rebalance: bool = True,
+    read: Callable[..., DataFrame] = read_delimited,
 ) -> DataFrame:
     """Convert the release to a table with one directory per chromosome; returns the written table.
 
-    With ``rebalance`` the rows are redistributed once before writing (see ``write_partitioned``).
+    With ``rebalance`` the rows are redistributed once and sorted by position (see ``write_by_position``).
     """
-    df = read_predictor_release(spark, paths, name_style)
-    write_partitioned(df, out, rebalance=rebalance)
+    df = read_predictor_release(spark, paths, name_style, read=read)
+    if rebalance:
+        write_by_position(df, out)
+    else:
+        write_partitioned(df, out)
     return read_back_partitioned(spark, out, df.columns, df.schema)
 
 
@@ -116,15 +125,16 @@ def predictor_consensus_load(
     name_style: str = "brackets_trim",
     exclude_chromosomes: Sequence[str] = ("M",),
     rebalance: bool = True,
+    read: Callable[..., DataFrame] = read_delimited,
 ) -> DataFrame:
     """Filter canonical records, add ``DamagePredCount`` and write partitioned by chromosome.
 
     The mitochondrial chromosome is left out by default, as the release's chrM file is not loaded.
-    Per-predictor verdicts are not written. Each gzipped file is read by one task; with ``rebalance``
+    Per-predictor verdicts are not written. Each gzipped file is read by one task unless ``read`` is ``read_in_ranges``; with ``rebalance``
     the canonical rows are redistributed once (clustered by chromosome, a large chromosome split
     over several tasks) so that the votes and the Parquet encoding of a large file run in parallel.
     """
-    rows = filter_canonical(read_predictor_release(spark, paths, name_style, exclude_chromosomes=exclude_chromosomes))
+    rows = filter_canonical(read_predictor_release(spark, paths, name_style, exclude_chromosomes=exclude_chromosomes, read=read))
     if rebalance:
         rows = rows.hint("rebalance", "chromosome")
     df = damage_consensus(rows)

@@ -3,6 +3,7 @@
 * ``write_parallel``      - every task writes its own files; the default for genome-scale tables
 * ``write_single_file``   - exactly one data file; for small catalogues that are shipped as one file
 * ``write_partitioned``   - one ``chromosome=<v>`` directory per chromosome, replacing the table
+* ``write_by_position``   - the same, sorted by position so that region reads skip most row groups
 * ``refresh_partitions``  - replace only the chromosomes present in the new data, one file each
 * ``write_bundle``        - one table per release member, with a status row per member
 * ``export_csv_chunks``   - CSV files with a header each and a bound on rows per file
@@ -16,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -51,6 +53,20 @@ def write_partitioned(
     return path
 
 
+def write_by_position(
+    df: DataFrame, path: str, by: str = "chromosome", position: str = "start", bin_width: int = 5_000_000, mode: str = "overwrite"
+) -> str:
+    """Replace the table with one directory per value of ``by``, each file sorted by ``position``.
+
+    Rows of ``bin_width`` neighbouring positions go to one task, so a large chromosome is spread over
+    many, and a file's row groups hold narrow ranges of positions: a region read
+    (:func:`~locusweave.sources.delimited.read_region`) skips all others.
+    """
+    binned = df.repartition(by, F.floor(F.col(position) / bin_width)).sortWithinPartitions(by, position)
+    binned.write.mode(mode).partitionBy(by).parquet(path)
+    return path
+
+
 def refresh_partitions(df: DataFrame, path: str, by: str = "chromosome", one_file: bool = True) -> str:
     """Replace only the partitions present in ``df``; others survive.
 

@@ -161,6 +161,17 @@ def read_partitioned(
     return df
 
 
+def read_region(
+    spark: SparkSession, path: str, chromosome: str, start: int, end: int, position: str = "start", schema: T.StructType | None = None
+) -> DataFrame:
+    """Rows of a partitioned table between two positions of a chromosome, both included.
+
+    Only the chromosome's files are listed, and of a table written by position only the row groups that
+    reach into the region are read.
+    """
+    return read_partitioned(spark, path, [chromosome], schema=schema).where(qcol(position).between(start, end))
+
+
 def union_shards(spark: SparkSession, paths: str | Sequence[str], dialect: Dialect, types: Mapping[str, str] | None = None) -> DataFrame:
     """Stack shards by column position under the first shard's header.
 

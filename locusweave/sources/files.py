@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import fnmatch
 import gzip
+import io
+import itertools
 import sys
 import tarfile
 from collections.abc import Iterator, Mapping, Sequence
-from urllib.parse import unquote, urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusweave.functions.fields import decoded_file_name
-from locusweave.sources.delimited import qcol, read_delimited, typed
+from locusweave.session import stored
+from locusweave.sources.delimited import typed
 from locusweave.sources.dialect import Dialect
+from locusweave.sources.splits import header_fields, open_seekable, parsed_rows, text_rows
 
 try:
     from pyspark import cloudpickle
@@ -31,16 +34,8 @@ except (ImportError, AttributeError):
     pass
 
 
-def open_location(location: str):
-    """Open a file location (``file:`` URI, plain path, or any filesystem pyarrow knows) for reading."""
-    if location.startswith("file:"):
-        return open(unquote(urlparse(location).path), "rb")
-    if "://" not in location:
-        return open(location, "rb")
-    from pyarrow import fs as pafs
-
-    filesystem, inner = pafs.FileSystem.from_uri(location)
-    return filesystem.open_input_stream(inner)
+#: More members than this share tasks.
+MOST_MEMBER_TASKS = 10_000
 
 
 def list_files(spark: SparkSession, path: str | Sequence[str], glob: str | None = None) -> DataFrame:
@@ -52,34 +47,6 @@ def list_files(spark: SparkSession, path: str | Sequence[str], glob: str | None
     return reader.load(paths).select("path", "length")
 
 
-_HEADER_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("header", T.StringType())])
-
-
-def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        heads = []
-        for location in batch["path"]:
-            with open_location(location) as raw:
-                stream = gzip.open(raw) if location.endswith(".gz") else raw
-                line = stream.readline().decode("utf-8").rstrip("\r\n")
-            heads.append(line)
-        yield pd.DataFrame({"path": batch["path"], "header": heads})
-
-
-def file_headers(files: DataFrame) -> DataFrame:
-    """Each file's first line, read on the executors."""
-    return files.select("path").mapInPandas(_first_lines, _HEADER_SCHEMA)
-
-
-def _split_header(line: str, dialect: Dialect) -> list[str]:
-    """Column names of a header line, honouring the dialect's separator and quote."""
-    import csv
-
-    quote = dialect.quote or None
-    reader = csv.reader([line], delimiter=dialect.sep, quotechar=quote or '"', quoting=csv.QUOTE_MINIMAL if quote else csv.QUOTE_NONE)
-    return next(reader)
-
-
 def union_files_by_name(
     spark: SparkSession,
     path: str,
@@ -93,43 +60,22 @@ def union_files_by_name(
 ) -> DataFrame:
     """Stack many small files whose columns differ in order and presence, aligning by name.
 
-    Files are grouped by their header line and each group is read with one scan, never one scan per
-    file; a column absent from a group is NULL for its rows. ``key_column`` receives the first group
-    of ``key_pattern`` matched against the decoded file name (``""`` when it does not match).
-    With ``leading``, output columns are those names first and every other column sorted by name, so
-    the layout does not depend on which files arrive; otherwise columns follow their first appearance,
-    taking the group with the most files first (ties: the group whose first file sorts first).
+    One scan reads all files, whatever their number of headers; a column absent from a file is NULL for
+    its rows. ``key_column`` receives the first group of ``key_pattern`` matched against the decoded file
+    name (``""`` when it does not match). With ``leading``, output columns are those names first and every
+    other column sorted by name, so the layout does not depend on which files arrive; otherwise columns
+    follow their first appearance, taking the header of the most files first (ties: that whose first file
+    sorts first).
     """
-    groups = (
-        file_headers(list_files(spark, path, glob))
-        .groupBy("header")
-        .agg(F.array_sort(F.collect_list("path")).alias("paths"))
-        .collect()
-    )
-    if not groups:
+    headers, rows = text_rows(spark, path, dialect, glob)
+    if not headers:
         raise ValueError(f"no files matching {glob!r} under {path}")
-    groups = sorted(groups, key=lambda r: (-len(r["paths"]), r["paths"][0]))
-    parts = []
-    order: list[str] = []
-    for g in groups:
-        names = _split_header(g["header"], dialect)
-        df = read_delimited(spark, list(g["paths"]), dialect, default_type="string", lineage="_source", columns=names)
-        for c in df.columns:
-            if c != "_source" and c not in order:
-                order.append(c)
-        if key_column:
-            df = df.withColumn(key_column, F.regexp_extract(decoded_file_name("_source"), key_pattern, 1))
-        parts.append(df.drop("_source"))
-    out = parts[0]
-    for df in parts[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
+    names = [header_fields(header, dialect) for header in headers]
+    order = list(dict.fromkeys(name for own in names for name in own))
     if leading is not None:
         order = [c for c in leading if c in order] + sorted(c for c in order if c not in leading)
-    types = dict(types or {})
-    cols = [typed(qcol(c), types.get(c, default_type), dialect.nan).alias(c) for c in order]
-    if key_column:
-        cols.append(F.col(key_column))
-    return out.select(*cols)
+    keep = [F.regexp_extract(decoded_file_name("path"), key_pattern, 1).alias(key_column)] if key_column else []
+    return parsed_rows(rows, names, dialect, types, default_type, order, keep)
 
 
 LINE_SCHEMA = T.StructType(
@@ -158,28 +104,57 @@ def _lines(stream, chunk: int = 1 << 20) -> Iterator[str]:
         yield (rest[:-1] if rest.endswith(b"\r") else rest).decode("utf-8")
 
 
-def _tar_lines(member_glob: str, batch_rows: int):
+MEMBERS = "archive string, member string, start long, size long"
+
+
+def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where each member of a plain tar file lies; a compressed one is a single row without members."""
+    for location in (location for batch in batches for location in batch["path"]):
+        found = []
+        with open_seekable(location) as file:
+            try:
+                with tarfile.open(fileobj=file, mode="r:") as tar:
+                    found = [(location, m.name.rsplit("/", 1)[-1], m.offset_data, m.size) for m in tar if m.isfile()]
+            except tarfile.ReadError:
+                found = [(location, None, None, None)]
+        yield pd.DataFrame(found, columns=["archive", "member", "start", "size"]).astype({"start": "Int64", "size": "Int64"})
+
+
+class _Part(io.RawIOBase):
+    """The bytes of a file from ``start`` on, ``size`` of them."""
+
+    def __init__(self, file, start: int, size: int):
+        file.seek(start)
+        self.file, self.left = file, size
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.file.read(min(len(buffer), self.left))
+        buffer[: len(data)] = data
+        self.left -= len(data)
+        return len(data)
+
+
+def _streams(location: str, member: str | None, start: int, size: int) -> Iterator[tuple[str, io.BufferedIOBase]]:
+    """The given member of a plain archive, or all members of a compressed one in turn."""
+    if member is not None:
+        with open_seekable(location) as file:
+            yield member, io.BufferedReader(_Part(file, int(start), int(size)))
+    else:
+        with open_seekable(location) as file, tarfile.open(fileobj=file, mode="r|*") as tar:
+            yield from ((m.name.rsplit("/", 1)[-1], tar.extractfile(m)) for m in tar if m.isfile())
+
+
+def _member_lines(member_glob: str, batch_rows: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for location in batch["path"]:
-                with open_location(location) as raw, tarfile.open(fileobj=raw, mode="r|*") as tar:
-                    for member in tar:
-                        if not member.isfile():
-                            continue
-                        name = member.name.rsplit("/", 1)[-1]
-                        if not fnmatch.fnmatchcase(name, member_glob):
-                            continue
-                        stream = tar.extractfile(member)
-                        if name.endswith(".gz"):
-                            stream = gzip.open(stream)
-                        buf: list[tuple] = []
-                        for i, raw_line in enumerate(_lines(stream), start=1):
-                            buf.append((location, name, i, raw_line))
-                            if len(buf) >= batch_rows:
-                                yield pd.DataFrame(buf, columns=["archive", "member", "line_no", "line"])
-                                buf = []
-                        if buf:
-                            yield pd.DataFrame(buf, columns=["archive", "member", "line_no", "line"])
+        for part in (part for batch in batches for part in batch.astype(object).where(batch.notna(), None).itertuples(index=False)):
+            for name, stream in _streams(*part):
+                if fnmatch.fnmatchcase(name, member_glob):
+                    lines = enumerate(_lines(gzip.open(stream) if name.endswith(".gz") else stream), start=1)
+                    while rows := [(part.archive, name, i, line) for i, line in itertools.islice(lines, batch_rows)]:
+                        yield pd.DataFrame(rows, columns=LINE_SCHEMA.names)
 
     return run
 
@@ -189,11 +164,13 @@ def read_archive_lines(
 ) -> DataFrame:
     """Lines of the members of tar archives (optionally compressed), streamed on the executors.
 
-    Nothing is extracted to a local disk and member names are never used as paths. One archive is
-    read by one task, in batches of ``batch_rows`` lines. Rows: archive, member, line_no (1-based), line.
+    Nothing is extracted to a local disk and member names are never used as paths. An index of plain
+    archives lets different tasks read their members; a compressed archive is one task. Lines come in
+    batches of ``batch_rows``. Rows: archive, member, line_no (1-based), line.
     """
-    files = list_files(spark, archives)
-    return files.select("path").mapInPandas(_tar_lines(member_glob, batch_rows), LINE_SCHEMA)
+    index = stored(list_files(spark, archives).select("path").mapInPandas(_members, MEMBERS), "archive-members")
+    wanted = index.repartition(min(max(1, index.count()), MOST_MEMBER_TASKS))
+    return wanted.mapInPandas(_member_lines(member_glob, batch_rows), LINE_SCHEMA)
 
 
 def parse_member_lines(
