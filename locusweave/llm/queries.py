@@ -24,7 +24,7 @@ from locusweave.llm.warc import normalise_archives, read_archives, write_archive
 #: The chain's order: a text of low quality is rarely toxic, so the first answer helps with the second.
 TOXICITY_CATEGORIES = ["low_quality", "toxic"]
 TOXIC_FROM = 0.3
-#: Shares of the words wanted from each domain.
+#: Shares of the tokens wanted from each domain.
 DOMAIN_WEIGHTS = {"prose": 0.95, "other": 0.05}
 
 
@@ -107,10 +107,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to take every document so that 95 % of the words are prose and 5 %, or all there is, other text."""
+    """How often to take every document so that 95 % of the tokens are prose and 5 %, or all there is, other text."""
     mixed = mix_domains(_table(spark, folder, "documents"), domain_labels(_table(spark, folder, "labels")), DOMAIN_WEIGHTS)
     return mixed.select(
-        "doc_id", "n_words", *[F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(DOMAIN_WEIGHTS)], "rate", "copies"
+        "doc_id", "n_tokens", *[F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(DOMAIN_WEIGHTS)], "rate", "copies"
     )
 
 

@@ -73,13 +73,18 @@ def anchor_table(documents: DataFrame, window_words: int) -> DataFrame:
             fits_right = at + half <= words.first[text + 1]
             begin_left = at + quarter - half
             fits_left = begin_left >= words.first[text]
+            right = np.where(fits_right, middle[np.minimum(at, len(middle) - 1)], 0)
+            left = np.where(fits_left, middle[np.maximum(begin_left, 0)], 0)
+            # A text that repeats itself has the same row many times; one says as much.
+            whole_row = join_hashes(join_hashes(join_hashes(block, text.astype(np.uint64)), right), left)
+            _, once = np.unique(whole_row, return_index=True)
             yield pa.record_batch(
                 [
-                    batch.column(0).take(pa.array(text)),
-                    _signed(short[at]),
-                    pa.array(middle[np.minimum(at, len(middle) - 1)].view(np.int64), mask=~fits_right),
-                    pa.array(middle[np.maximum(begin_left, 0)].view(np.int64), mask=~fits_left),
-                    _signed(block),
+                    batch.column(0).take(pa.array(text[once])),
+                    _signed(short[at][once]),
+                    pa.array(right[once].view(np.int64), mask=~fits_right[once]),
+                    pa.array(left[once].view(np.int64), mask=~fits_left[once]),
+                    _signed(block[once]),
                 ],
                 ["doc_id", "short", "right", "left", "block"],
             )

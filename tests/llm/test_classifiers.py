@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,13 +37,13 @@ def test_chain_on_held_out_rows(spark, texts):
 
 def test_chain_without_labels(spark, texts):
     none = texts.select("doc_id", "listed", "rude").limit(0)
-    assert train_chain(texts, none, ["listed", "rude"]).score(texts.limit(2)).where("p_rude <> 0.5").count() == 0
+    assert train_chain(texts, none, ["listed", "rude"]).score(texts.limit(2)).where("p_rude is null").count() == 2
 
 
 def test_mixture_meets_its_targets(spark, texts):
     labelled = texts.where("doc_id < 800").select("doc_id", F.when(F.col("listed") == 1, "list").otherwise("prose").alias("domain"))
     mixed = mix_domains(texts, labelled, {"prose": 0.9, "list": 0.1}).join(texts.select("doc_id", "listed"), "doc_id").cache()
-    words = {r[0]: r[1] for r in mixed.groupBy("listed").agg(F.sum(F.col("n_words") * F.col("rate"))).collect()}
+    words = {r[0]: r[1] for r in mixed.groupBy("listed").agg(F.sum(F.col("n_tokens") * F.col("rate"))).collect()}
     assert abs(words[1] / (words[0] + words[1]) - 0.1) < 0.02
     taken = {r[0]: r[1] for r in mixed.groupBy("listed").agg(F.avg("copies")).collect()}
     assert taken[0] > 0.98 and taken[1] < 0.5
@@ -51,31 +52,48 @@ def test_mixture_meets_its_targets(spark, texts):
     assert mix_domains(odd.limit(0), labelled, {"prose": 0.9, "list": 0.1}).count() == 0
 
 
-def test_rates_match_soft_memberships(spark):
+def direct_sums(rows, wanted):
+    """The domains' tokens by nonnegative least squares, one rate after the other."""
+    tokens = np.array([[r[1] * x for x in r[2]] for r in rows])
+    rate, gap = np.ones(len(rows)), tokens.sum(axis=0) - wanted
+    for _ in range(300):
+        for i, own in enumerate(tokens):
+            step = max(-rate[i], -(own @ gap) / max(own @ own, 1e-9))
+            rate[i] += step
+            gap += step * own
+    return gap + wanted
+
+
+@pytest.mark.filterwarnings("ignore:No rates give")
+@pytest.mark.parametrize("weights, low, high", [([0.5, 0.3, 0.2], 0.0, 1.0), ([0.05, 0.05, 0.9], 0.0, 1.0), ([0.9, 0.05, 0.05], 0.3, 0.5)])
+def test_rates_equal_a_direct_solver(spark, weights, low, high):
     rng = random.Random(8)
-    rows = [(i, rng.randint(0, 900), [p := rng.random(), (1 - p) * 0.7, (1 - p) * 0.3]) for i in range(500)]
-    members = spark.createDataFrame(rows, "doc_id long, n_words long, posterior array<double>")
-    got = fit_rates(members, [0.5, 0.3, 0.2], total_words=100_000.0).collect()
+    rows = []
+    for i in range(40):
+        p = [rng.uniform(low, high) for _ in range(3)]
+        rows.append((i, rng.randint(0, 900), [x / sum(p) for x in p]))
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>")
+    got = fit_rates(members, weights, total_tokens=20_000.0).collect()
     assert min(r.rate for r in got) >= 0
-    sums = [sum(r.posterior[k] * r.n_words * r.rate for r in got) for k in range(3)]
-    # The second and third memberships are in a fixed ratio, so only their sum can be met.
-    assert abs(sums[0] - 50_000) < 15_000 and abs(sum(sums) - 100_000) < 15_000
+    sums = [sum(r.posterior[k] * r.n_tokens * r.rate for r in got) for k in range(3)]
+    assert sums == pytest.approx(direct_sums(rows, np.array(weights) * 20_000), abs=60)
 
 
-def test_words_are_runs_between_white_space(spark, texts):
-    rows = [(1, "one\ntwo\tthree"), (2, "  a  b "), (3, ""), (4, None), (5, " \n"), (6, "word")]
-    got = domain_posteriors(spark.createDataFrame(rows, "doc_id long, text string"), texts.selectExpr("doc_id", "'prose' domain"), ["prose"])
-    assert {r.doc_id: r.n_words for r in got.collect()} == {1: 3, 2: 2, 3: 0, 4: 0, 5: 0, 6: 1}
+def test_tokens_are_words_and_single_signs(spark, texts):
+    rows = [(1, "one\ntwo\tthree"), (2, "  a  b "), (3, ""), (4, None), (5, " \n"), (6, "don't, été 7!")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_tokens", F.lit("x"))
+    got = domain_posteriors(documents, texts.selectExpr("doc_id", "'prose' domain"), ["prose"])
+    assert {r.doc_id: r.n_tokens for r in got.collect()} == {1: 3, 2: 2, 3: 0, 4: 0, 5: 0, 6: 7}
 
 
 def test_overlapping_domains_meet_their_targets(spark):
     rows = [(i, 100, [p := 0.45 + 0.1 * (i % 2), 1 - p]) for i in range(400)]
-    members = spark.createDataFrame(rows, "doc_id long, n_words long, posterior array<double>")
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>")
 
     def words(weights):
-        got = fit_rates(members, weights, total_words=40_000.0).collect()
+        got = fit_rates(members, weights, total_tokens=40_000.0).collect()
         assert min(r.rate for r in got) >= 0
-        return [sum(r.posterior[k] * r.n_words * r.rate for r in got) for k in range(2)]
+        return [sum(r.posterior[k] * r.n_tokens * r.rate for r in got) for k in range(2)]
 
     assert words([0.54, 0.46]) == pytest.approx([21_600, 18_400], abs=40)
     with pytest.warns(UserWarning, match="No rates give"):
