@@ -16,11 +16,27 @@ from locusweave.llm.token_files import read_token_files, write_token_files
 from locusweave.llm.toxicity import train_chain
 
 
+def _plain(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but doc_id and text named by their place, so that none clashes with one that a stage adds."""
+    return docs.toDF(*[name if name in ("doc_id", "text") else f"column{i}" for i, name in enumerate(docs.columns)])
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """:func:`_plain` rows with a ``row_key`` each, in a table that keeps it the same for every later step."""
+    return stored(_plain(docs).withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose keys aren't in ``dropped``, with their own columns."""
+    return keyed.join(dropped.select("row_key"), "row_key", "left_anti").select(*_plain(docs).columns).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain doesn't call toxic; without usable labels it calls none so."""
     labels = toxicity_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = train_chain(docs, labels, TOXICITY_CATEGORIES).score(docs)
-    return scored.where(F.coalesce(F.col("p_toxic") < TOXIC_FROM, F.lit(True))).select(*docs.columns)
+    plain = _plain(docs)
+    scored = train_chain(plain, labels, TOXICITY_CATEGORIES).score(plain)
+    return scored.where(F.coalesce(F.col("p_toxic") < TOXIC_FROM, F.lit(True))).select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +45,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Among rows of the same id a hash of the whole row decides. Ids may be null or repeated, so the rows
     get keys of their own, in a table that keeps them the same for every later step.
     """
-    keyed = stored(docs.withColumns({"row_key": F.monotonically_increasing_id(), "row_hash": F.xxhash64(*docs.columns)}), "keyed-documents")
+    keyed = _with_keys(docs)
     groups = simhash_groups(keyed, id_col="row_key", shingle_words=4, max_bits=4).select(F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash", "row_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*_plain(docs).columns), "row_key")
     first = keyed.select("row_key", order.alias("order")).join(groups, "row_key").groupBy("component_id").agg(F.min("order").alias("order"))
     others = keyed.select("row_key").join(first.select("order.row_key"), "row_key", "left_anti")
-    return keyed.join(others, "row_key", "left_anti").select(*docs.columns)
+    return _without(keyed, others, docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +59,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose fitted rate takes them, so that the domains' words have their target shares.
+    """Documents whose fitted rate takes them, so that the domains' tokens have their target shares.
 
-    Each is taken once or not at all. Prose is kept whole, and so is other text that falls short of its share.
+    Each row is taken once or not at all, whatever others have its id. Prose is kept whole, and so is other text that falls short of its share.
     """
-    mixed = mix_domains(docs, domain_labels(spark.read.parquet(f"{sf_dir}/labels.parquet")), DOMAIN_WEIGHTS)
-    return docs.join(mixed.where("copies = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_keys(docs)
+    labels = domain_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    mixed = mix_domains(keyed, labels, DOMAIN_WEIGHTS, keep=("row_key",))
+    return _without(keyed, mixed.where("copies = 0"), docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
