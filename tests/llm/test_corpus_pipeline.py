@@ -37,3 +37,34 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, docs):
     rows = [(9, a), (5, a), (None, a), (None, b), (None, b), (7, c), (7, c), (5, d), (3, d)]
     got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted([(5, a), (None, b), (7, c), (3, d)], key=repr)
+
+
+def test_documents_with_the_id_of_a_rejected_one_stay(spark, docs, tmp):
+    # One in five is a shouted list; each list shares its id with a text of good prose.
+    shared = docs.selectExpr("int(doc_id / 5) * 5 doc_id", "if(doc_id % 5 = 0, upper(replace(text, ' ', ' | ')), text) text", "doc_id % 5 > 0 good")
+    single = shared.where("not good").union(shared.where("good").selectExpr("doc_id + 1 doc_id", "text", "good").dropDuplicates(["doc_id"]))
+    single.selectExpr("doc_id", "int(good) quality", "0 toxic").write.parquet(f"{tmp}/labels.parquet")
+    both = single.union(shared.where("good").dropDuplicates(["doc_id"]))
+    kept = corpus_pipeline.mix_to_weights(spark, both, tmp)
+    assert kept.where("good").count() == both.where("good").count()
+    assert kept.where("not good").count() < both.where("not good").count() / 2
+
+
+def test_stages_keep_extra_columns_and_take_empty_tables(spark, docs, tmp):
+    import os
+
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR isn't set")
+    docs.selectExpr("doc_id", "int(doc_id % 100 > 0) quality", "int(doc_id % 50 = 1) toxic").write.parquet(f"{tmp}/labels.parquet")
+    spark.createDataFrame([("b1", " ".join(PLAIN[:12]))], "item_id string, text string").write.parquet(f"{tmp}/benchmark.parquet")
+    extra = {"P_Toxic": "a", "row_key": "b", "row_hash": "c", "hit_words": "d", "copies": "e", "rate": None, "n_tokens": "g", "posterior": "h"}
+    wide = docs.selectExpr("doc_id", *[f"'{v}' `{k}`" if v else f"cast(null as string) `{k}`" for k, v in extra.items()], "text")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, wide, tmp)
+        assert got.columns == wide.columns, name
+        rows = got.select(*extra).distinct().collect()
+        assert [tuple(r) for r in rows] == [tuple(extra.values())], name
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, wide.limit(0), tmp).count() == 0, name
+    wide.write.parquet(f"{tmp}/documents.parquet")
+    assert corpus_pipeline.run(spark, tmp).count() >= 900
