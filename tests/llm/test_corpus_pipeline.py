@@ -40,11 +40,12 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, docs):
 
 
 def test_documents_with_the_id_of_a_rejected_one_stay(spark, docs, tmp):
-    # One in five is a shouted list; each list shares its id with a text of good prose.
-    shared = docs.selectExpr("int(doc_id / 5) * 5 doc_id", "if(doc_id % 5 = 0, upper(replace(text, ' ', ' | ')), text) text", "doc_id % 5 > 0 good")
-    single = shared.where("not good").union(shared.where("good").selectExpr("doc_id + 1 doc_id", "text", "good").dropDuplicates(["doc_id"]))
+    # One in five is a shouted list, which shares its id with four texts of good prose. Copies with ids of
+    # their own have the labels.
+    shared = docs.selectExpr("doc_id - doc_id % 5 doc_id", "if(doc_id % 5 = 0, upper(replace(text, ' ', ' | ')), text) text", "doc_id % 5 > 0 good")
+    single = shared.selectExpr("10000 + row_number() over (order by text) doc_id", "text", "good")
     single.selectExpr("doc_id", "int(good) quality", "0 toxic").write.parquet(f"{tmp}/labels.parquet")
-    both = single.union(shared.where("good").dropDuplicates(["doc_id"]))
+    both = shared.union(single)
     kept = corpus_pipeline.mix_to_weights(spark, both, tmp)
     assert kept.where("good").count() == both.where("good").count()
     assert kept.where("not good").count() < both.where("not good").count() / 2
