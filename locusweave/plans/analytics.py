@@ -163,15 +163,19 @@ UNCERTAIN_TERMS = ("Uncertain_significance",)
 CONFLICTING_TERMS = ("Conflicting_classifications_of_pathogenicity",)
 
 
+def clinical_gene_names() -> F.Column:
+    """The distinct genes of a clinical assertion: the text before ':' of each ``|`` item of geneinfo."""
+    return F.array_distinct(F.transform(split_multivalue("geneinfo", "|"), lambda x: F.substring_index(x, ":", 1)))
+
+
 def clinical_gene_summary(clinical: DataFrame) -> DataFrame:
     """Per gene (text before ':' of each ``|`` item of geneinfo), assertions by significance group."""
 
     def has(terms):
         return F.when(F.coalesce(F.exists("clin_sig", lambda x: x.isin(*terms)), F.lit(False)), 1).otherwise(0)
 
-    genes = F.array_distinct(F.transform(split_multivalue("geneinfo", "|"), lambda x: F.substring_index(x, ":", 1)))
     rows = clinical.where(F.col("geneinfo").isNotNull()).select(
-        F.explode(genes).alias("gene"),
+        F.explode(clinical_gene_names()).alias("gene"),
         has(PATHOGENIC_TERMS).alias("p"), has(BENIGN_TERMS).alias("b"),
         has(UNCERTAIN_TERMS).alias("u"), has(CONFLICTING_TERMS).alias("c"),
     )

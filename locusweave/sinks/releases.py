@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def file_digests(files: DataFrame) -> DataFrame:
-    """``files`` (with a column path) and the SHA-256 of each file's bytes, computed where they are read."""
+    """``files`` (with a column path) and the SHA-256 of each file's content, computed where it is read.
+
+    Gzipped files are inflated first, as their headers may hold a name and a time.
+    """
     names = [*files.columns, "digest"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,7 +35,7 @@ def file_digests(files: DataFrame) -> DataFrame:
             digests = []
             for path in batch.column("path").to_pylist():
                 digest = hashlib.sha256()
-                with open_seekable(path) as file:
+                with open_seekable(path) as raw, gzip.open(raw) if path.endswith(".gz") else nullcontext(raw) as file:
                     while data := file.read(1 << 20):
                         digest.update(data)
                 digests.append(digest.hexdigest())
@@ -73,8 +78,8 @@ def refresh_changed(
     return changed
 
 
-def publish_bundle(spark: SparkSession, items: Sequence[BundleItem], root: str, parallelism: int = 4) -> DataFrame:
-    """Write a release to a folder of its own and then publish it with one small file.
+def publish_bundle(spark: SparkSession, items: Sequence[BundleItem], root: str, parallelism: int = 4, release: str | None = None) -> DataFrame:
+    """Write a release to a folder of its own and then publish it, under the name ``release``, with one small file.
 
     Returns the status of each table. If any fails, nothing is published: readers
     (:func:`read_published`) keep the whole release before.
@@ -84,18 +89,29 @@ def publish_bundle(spark: SparkSession, items: Sequence[BundleItem], root: str,
     status = write_bundle(spark, items, f"{root}/versions/{version}", parallelism=parallelism)
     if status.where("status <> 'success'").isEmpty():
         number = max((r["number"] for r in _published(spark, root)), default=0) + 1
-        spark.createDataFrame([(number, version)], "number long, version string").coalesce(1).write.mode("append").json(f"{root}/published")
+        spark.createDataFrame([(number, version, release)], PUBLISHED).coalesce(1).write.mode("append").json(f"{root}/published")
     return status
 
 
+PUBLISHED = "number long, version string, release string"
+
+
 def _published(spark: SparkSession, root: str) -> list:
-    return _rows_or_none(lambda: spark.read.schema("number long, version string").json(f"{root}/published"))
+    return _rows_or_none(lambda: spark.read.schema(PUBLISHED).json(f"{root}/published"))
 
 
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table of the newest release that is published under ``root``."""
+def _newest(spark: SparkSession, root: str) -> Row:
     found = _published(spark, root.rstrip("/"))
     if not found:
         raise ValueError(f"nothing is published under {root}")
-    version = max(found, key=lambda r: r["number"])["version"]
-    return spark.read.parquet(f"{root.rstrip('/')}/versions/{version}/{table}")
+    return max(found, key=lambda r: r["number"])
+
+
+def published_release(spark: SparkSession, root: str) -> str | None:
+    """The name of the newest release that is published under ``root``."""
+    return _newest(spark, root)["release"]
+
+
+def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of the newest release that is published under ``root``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/versions/{_newest(spark, root)['version']}/{table}")
