@@ -51,9 +51,12 @@ def write_archives(
         F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"),
         F.octet_length(payload).alias("size"), sha1_base32(payload).alias("digest"),
     )
-    first = own.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"))
-    records = own.join(stored(first, "first-pages"), "digest", "left")
-    revisit = F.coalesce(F.col("first") < F.col("id"), F.lit(False))
+    # Revisits are found from ids and digests alone; payloads then meet them by id, which no common page skews.
+    marks = stored(own.where(F.col("size") >= least_revisit_bytes).select("id", "digest"), "page-digests")
+    first = marks.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    revisits = marks.join(first, "digest").where(F.col("first") < F.col("id")).distinct()
+    records = own.join(revisits, ["id", "digest"], "left")
+    revisit = F.col("first").isNotNull()
 
     name = F.format_string(_ID, F.coalesce(F.col("id").cast("string"), F.lit("")))
     http = F.concat(
@@ -78,14 +81,17 @@ def write_archives(
 
 def inflated(file: BinaryIO, chunk: int = 1 << 20) -> Iterator[bytes]:
     """The unpacked bytes of a gzip file of one or more members, in chunks of bounded size."""
-    unpacker = zlib.decompressobj(31)
+    unpacker, ended = zlib.decompressobj(31), True
     while data := file.read(chunk):
         while data:
+            ended = False
             if piece := unpacker.decompress(data, chunk):
                 yield piece
             data = unpacker.unconsumed_tail
             if unpacker.eof:
-                data, unpacker = unpacker.unused_data, zlib.decompressobj(31)
+                data, unpacker, ended = unpacker.unused_data, zlib.decompressobj(31), True
+    if not ended:
+        raise ValueError("the archive ends inside a gzip member")
 
 
 def split_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:

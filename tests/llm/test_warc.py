@@ -1,6 +1,8 @@
 import base64
 import gzip
 import hashlib
+import io
+import zlib
 
 import pytest
 
@@ -48,6 +50,14 @@ def test_streams_of_several_members_in_small_chunks(tmp):
         list(split_records(iter([record[:-6]])))
 
 
+def test_archive_cut_off_between_records_is_an_error():
+    record = b"WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    packer = zlib.compressobj(wbits=31)
+    whole_record = packer.compress(record) + packer.flush(zlib.Z_SYNC_FLUSH)  # made up: the rest of the stream is missing
+    with pytest.raises(ValueError, match="gzip member"):
+        list(split_records(inflated(io.BytesIO(whole_record))))
+
+
 def test_empty_table(spark, tmp):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp}/whole")
     assert read_archives(normalise_archives(f"{tmp}/whole", f"{tmp}/single", spark)).count() == 0
