@@ -69,6 +69,17 @@ def bucket_masks(max_bits: int, extra_blocks: int = 2) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, extra_blocks)]
 
 
+def blocks_for(fingerprints: int, max_bits: int, together: int = 8) -> int:
+    """The fewest extra blocks (2 at least) with which so many random fingerprints fill no bucket above ``together``.
+
+    Comparisons for each fingerprint thus stay about the same however large the table is.
+    """
+    extra = 2
+    while fingerprints > together << FINGERPRINT_BITS * extra // (max_bits + extra):
+        extra += 1
+    return extra
+
+
 def bucket_links(bucket: np.ndarray, values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all fingerprints within ``max_bits`` of one another inside each bucket.
 
@@ -103,7 +114,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, bucket_rows: int =
     A bucket of over ``bucket_rows`` values is dealt into pieces, and each pair of pieces becomes a
     bucket of its own, so no task has to hold more than two pieces at once.
     """
-    masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in bucket_masks(max_bits)])
+    masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in bucket_masks(max_bits, blocks_for(distinct.count(), max_bits))])
     keyed = distinct.select("fingerprint", F.posexplode(masks).alias("mask", "bits")).select(
         "fingerprint", "mask", F.col("bits").bitwiseAND(F.col("fingerprint")).alias("shared")
     )

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import xxhash
 
-from locusweave.llm.simhash import bucket_masks, fingerprint, fingerprint_links, simhash_groups
+from locusweave.llm.simhash import blocks_for, bucket_masks, fingerprint, fingerprint_links, simhash_groups
 
 # The texts below are made up for the tests.
 WORDS = [f"w{i}" for i in range(300)]
@@ -46,7 +46,15 @@ def test_masks_leave_equal_bits_for_every_close_pair():
         b = a
         for bit in rng.sample(range(64), rng.randint(0, 4)):
             b ^= 1 << bit
-        assert any(a & m == b & m for m in bucket_masks(4))
+        for extra in (2, 3, 4):
+            assert any(a & m == b & m for m in bucket_masks(4, extra))
+
+
+def test_buckets_stay_small_as_the_table_grows():
+    assert [blocks_for(n, 4) for n in (0, 10**6, 10**8, 10**9, 10**10)] == [2, 2, 3, 3, 4]
+    for n in (10**6, 10**8, 10**10):
+        masks = bucket_masks(4, blocks_for(n, 4))
+        assert n / 2 ** min(m.bit_count() for m in masks) <= 16 and len(masks) <= 70
 
 
 def test_groups_match_all_pairs_with_odd_rows(spark):
