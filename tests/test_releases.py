@@ -93,6 +93,15 @@ def test_region_read_touches_few_row_groups(spark, tmp):
     assert "GreaterThanOrEqual(start,20000000)" in plan and "LessThanOrEqual(start,21000000)" in plan
 
 
+def test_dense_stretch_is_spread_over_files(spark, tmp):
+    rows = spark.range(200_000).select(
+        F.lit("2").alias("chromosome"), (F.col("id") % 1_000_000 + 178_000_000).alias("start"), F.sha2(F.col("id").cast("string"), 256).alias("v")
+    )
+    write_by_position(rows, f"{tmp}/t")
+    sizes = [pq.ParquetFile(path).metadata.num_rows for path in glob.glob(f"{tmp}/t/chromosome=2/*.parquet")]
+    assert sum(sizes) == 200_000 and max(sizes) < 100_000
+
+
 def test_counts_read_no_column(spark, tmp):
     rows = spark.range(100).select(F.when(F.col("id") < 30, "1").otherwise("X").alias("chromosome"), F.col("id").alias("start"))
     write_by_position(rows, f"{tmp}/t")
