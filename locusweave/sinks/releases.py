@@ -71,7 +71,7 @@ def refresh_changed(
     before = {r["value"]: r["digests"] for r in sorted(loads, key=lambda r: r["number"])}
     changed = sorted(value for value in now if now[value] != before.get(value))
     if changed:
-        refresh_partitions(load([path for value in changed for path in files[value]]), table, by)
+        refresh_partitions(load([path for value in changed for path in files[value]]), table, by, one_file=False)
         number = max((r["number"] for r in loads), default=0) + 1
         rows = [(value, now[value], number) for value in changed]
         spark.createDataFrame(rows, "value string, digests string, number long").coalesce(1).write.mode("append").json(record)

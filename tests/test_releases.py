@@ -38,6 +38,21 @@ def test_only_changed_files_are_loaded_again(spark, tmp):
     assert refresh_changed(spark, files, load, f"{tmp}/t") == []
 
 
+def test_large_changed_partition_is_spread_over_files(spark, tmp):
+    lines = "".join(f"1\t{i * 7919 % 1_000_003}\n" for i in range(40_000))
+    files = {"1": [write_text(f"{tmp}/{k}.tsv", "chromosome\tv\n" + lines) for k in range(4)]}
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.files.maxPartitionBytes": "256k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        assert refresh_changed(spark, files, lambda paths: read_delimited(spark, paths, TSV), f"{tmp}/t") == ["1"]
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert len(glob.glob(f"{tmp}/t/chromosome=1/*.parquet")) > 1
+    assert read_partitioned(spark, f"{tmp}/t").count() == 160_000
+
+
 def test_failed_refresh_is_repeated(spark, tmp):
     files = {"1": [write_text(f"{tmp}/a.tsv", "chromosome\tv\n1\t1\n")]}
 
