@@ -112,6 +112,8 @@ def test_nullify_and_backfill(spark):
 def test_single_file_and_refresh(spark, tmp):
     df = spark.range(100).select(F.col("id"), F.when(F.col("id") < 50, "1").otherwise("X").alias("chromosome"))
     write_single_file(df.repartition(4), f"{tmp}/one")
+    write_single_file(df.limit(0), f"{tmp}/none")
+    assert len(_parquet_files(f"{tmp}/none")) == 1 and spark.read.parquet(f"{tmp}/none").columns == df.columns
     assert len(_parquet_files(f"{tmp}/one")) == 1
     refresh_partitions(df.repartition(4), f"{tmp}/t")
     new = spark.createDataFrame([(7, "X")], "id long, chromosome string")
