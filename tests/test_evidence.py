@@ -118,6 +118,18 @@ def test_disease_gene_ranking_matches_a_plain_model(spark):
         "database_id string, qualifier string, hpo_id string",
     )
     assert _rows(ev.disease_gene_ranking(annotations, links, closure, k=4)) == sorted(want, key=repr)
+    in_blocks = ev.disease_gene_ranking(annotations, links, closure, k=4, genes_at_once=3, terms_at_once=2)
+    assert _rows(in_blocks) == sorted(want, key=repr)
+
+
+def test_disease_gene_ranking_joins_no_pairs_of_disease_and_gene(spark):
+    links = spark.range(300).selectExpr("id AS ncbi_gene_id", "'t' || id % 3 AS hpo_id")
+    annotations = spark.range(300).selectExpr("'d' || id AS database_id", "CAST(NULL AS string) AS qualifier", "'t' || id % 3 AS hpo_id")
+    closure = spark.createDataFrame([("t0", "top"), ("t1", "top"), ("t2", "top")], "hpo_id string, ancestor_id string")
+    found = ev.disease_gene_ranking(annotations, links, closure, k=2)
+    assert found.count() == 600 and found.where("gene_id > 5").isEmpty()
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan.split("FlatMapCoGroupsInArrow")[0]
 
 
 def test_column_kinds(spark):
