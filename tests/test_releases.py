@@ -117,6 +117,14 @@ def test_dense_stretch_is_spread_over_files(spark, tmp):
     assert sum(sizes) == 200_000 and max(sizes) < 100_000
 
 
+def test_larger_tables_are_written_by_more_tasks(spark, tmp):
+    for readers in (10, 40):
+        rows = spark.range(0, readers * 1000, 1, readers).select(F.lit("2").alias("chromosome"), F.col("id").alias("start"))
+        write_by_position(rows, f"{tmp}/{readers}")
+        sizes = [pq.ParquetFile(path).metadata.num_rows for path in glob.glob(f"{tmp}/{readers}/chromosome=2/*.parquet")]
+        assert sum(sizes) == readers * 1000 and max(sizes) < 1000
+
+
 def test_counts_read_no_column(spark, tmp):
     rows = spark.range(100).select(F.when(F.col("id") < 30, "1").otherwise("X").alias("chromosome"), F.col("id").alias("start"))
     write_by_position(rows, f"{tmp}/t")
