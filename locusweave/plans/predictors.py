@@ -26,7 +26,7 @@ from locusweave.operators.consensus import (
 from locusweave.operators.locus import locus_exprs
 from locusweave.plans.common import first_present, read_back_partitioned
 from locusweave.session import stored
-from locusweave.sinks.writers import refresh_partitions, write_by_position, write_partitioned
+from locusweave.sinks.writers import refresh_partitions, spread_by_position, write_by_position, write_partitioned
 from locusweave.sources.delimited import read_delimited, typed
 from locusweave.sources.delimited import qcol
 from locusweave.sources.dialect import Dialect
@@ -131,12 +131,12 @@ def predictor_consensus_load(
 
     The mitochondrial chromosome is left out by default, as the release's chrM file is not loaded.
     Per-predictor verdicts are not written. Each gzipped file is read by one task unless ``read`` is ``read_in_ranges``; with ``rebalance``
-    the canonical rows are redistributed once (clustered by chromosome, a large chromosome split
-    over several tasks) so that the votes and the Parquet encoding of a large file run in parallel.
+    the canonical rows are spread over tasks by position (see ``spread_by_position``), so that the votes
+    and the Parquet encoding of a large file run in parallel.
     """
     rows = filter_canonical(read_predictor_release(spark, paths, name_style, exclude_chromosomes=exclude_chromosomes, read=read))
     if rebalance:
-        rows = rows.hint("rebalance", "chromosome")
+        rows = spread_by_position(rows)
     df = damage_consensus(rows)
     write_partitioned(df, out)
     return read_back_partitioned(spark, out, df.columns, df.schema)

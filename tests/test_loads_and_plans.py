@@ -82,3 +82,20 @@ def test_rebalanced_consensus_load_is_one_shuffle_and_equal(spark, data_dir, tmp
     rows = filter_canonical(pr.read_predictor_release(spark, release)).hint("rebalance", "chromosome")
     plan = damage_consensus(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_one_large_file_is_spread_over_tasks_before_the_votes(spark, tmp):
+    # All rows are made up, and one gzipped file holds them all, so one task reads them.
+    rows = spark.range(200_000).selectExpr(
+        "'2' AS chr", "id * 7 AS `pos_1_based`", "'A' AS ref", "'G' AS alt", "'YES' AS VEP_canonical",
+        "substr(sha2(string(id), 256), 1, 40) AS genename", "'D' AS SIFT_pred", "'Tolerant' AS Aloft_pred",
+    )
+    rows.coalesce(1).write.options(sep="\t", header="true", compression="gzip").csv(f"{tmp}/rel")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        loaded = pr.predictor_consensus_load(spark, f"{tmp}/rel/*.gz", f"{tmp}/t")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    sizes = [r["n"] for r in loaded.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 60_000
+    assert loaded.where("DamagePredCount = '1_2'").count() == 200_000
