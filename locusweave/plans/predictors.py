@@ -231,7 +231,8 @@ def column_kinds(table: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -
 def predictor_typed_load(spark: SparkSession, paths: str | Sequence[str], out: str, name_style: str = "brackets_trim") -> DataFrame:
     """Write the release with a numeric type for every column that holds only numbers.
 
-    The files are read twice: once to find each column's kind over all files together, once to load.
+    The files are read first to find each column's kind over all files together, and then to load them,
+    spread over tasks by position (see ``spread_by_position``).
     Returns the profile of the columns (column_name, kind, n_values, n_missing).
     """
     as_text = {c: "string" for c in RELEASE_TYPES}
@@ -239,5 +240,5 @@ def predictor_typed_load(spark: SparkSession, paths: str | Sequence[str], out: s
     profile = stored(column_kinds(release), "column-kinds")
     types = {r["column_name"]: r["data_type"] for r in profile.collect()}  # one row per column
     typed_columns = [qcol(c).try_cast(types[c]).alias(c) for c in release.columns]
-    write_partitioned(release.select(*typed_columns), out, rebalance=True)
+    write_partitioned(spread_by_position(release).select(*typed_columns), out)
     return profile.drop("data_type")

@@ -99,3 +99,22 @@ def test_one_large_file_is_spread_over_tasks_before_the_votes(spark, tmp):
     sizes = [r["n"] for r in loaded.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
     assert sum(sizes) == 200_000 and max(sizes) < 60_000
     assert loaded.where("DamagePredCount = '1_2'").count() == 200_000
+
+
+def _one_large_file(spark, path):
+    """A release whose rows are all made up, in one gzipped file."""
+    rows = spark.range(200_000).selectExpr("'2' AS chr", "id * 7 AS `pos_1_based`", "'A' AS ref", "'G' AS alt", "sha2(string(id), 256) AS genename")
+    rows.coalesce(1).write.options(sep="\t", header="true", compression="gzip").csv(path)
+
+
+def _rows_per_file(table):
+    return [r["n"] for r in table.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
+
+
+def test_typed_load_spreads_a_large_file_over_tasks(spark, tmp):
+    _one_large_file(spark, f"{tmp}/in")
+    pr.predictor_typed_load(spark, f"{tmp}/in/*.gz", f"{tmp}/t")
+    loaded = spark.read.parquet(f"{tmp}/t")
+    sizes = _rows_per_file(loaded)
+    assert sum(sizes) == 200_000 and max(sizes) < 60_000
+    assert dict(loaded.dtypes)["start"] == "bigint"
