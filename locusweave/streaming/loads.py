@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from locusweave.plans.predictors import RELEASE_DIALECT, conform_predictor_release
 from locusweave.sources.delimited import header_names, read_partitioned
 
+#: Compressed bytes of release files in a batch, for each task that writes it.
+BATCH_BYTES = 32 << 20
+
 
 def stream_release_files(
     spark: SparkSession,
@@ -34,20 +37,25 @@ def stream_release_files(
     Runs until the files present are processed (``availableNow``) and returns; call it again after
     more files arrive, or after a failure, with the same ``checkpoint`` and it resumes where it
     stopped. Rules are those of the batch load. Returns the table as written so far.
+
+    Each batch is spread over tasks by position, so no task has to sort a whole large file. Unless
+    ``files_per_batch`` is given, a batch takes files of up to ``BATCH_BYTES`` for each shuffle partition.
     """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": partitions * BATCH_BYTES}
     names = header_names(spark, header_from or f"{folder.rstrip('/')}/{glob}", RELEASE_DIALECT)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     raw = (
         spark.readStream.schema(schema)
         .options(**RELEASE_DIALECT.reader_options())
         .option("enforceSchema", "false")
-        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
+        .options(**limit)
         .option("pathGlobFilter", glob)
         .csv(folder)
     )
     conformed = conform_predictor_release(raw, name_style)
     query = (
-        conformed.writeStream.format("parquet")
+        conformed.repartitionByRange("chromosome", "start").writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("chromosome")
         .trigger(availableNow=True)

@@ -118,3 +118,11 @@ def test_typed_load_spreads_a_large_file_over_tasks(spark, tmp):
     sizes = _rows_per_file(loaded)
     assert sum(sizes) == 200_000 and max(sizes) < 60_000
     assert dict(loaded.dtypes)["start"] == "bigint"
+
+
+def test_streamed_large_file_is_spread_over_tasks(spark, tmp):
+    _one_large_file(spark, f"{tmp}/in")
+    loaded = stream_release_files(spark, f"{tmp}/in", f"{tmp}/t", f"{tmp}/ckpt", glob="*.gz")
+    sizes = _rows_per_file(loaded)
+    assert sum(sizes) == 200_000 and max(sizes) < 60_000
+    assert loaded.select("start").distinct().count() == 200_000
