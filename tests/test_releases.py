@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from locusweave.operators.checks import count_by_chromosome, count_rows
 from locusweave.sinks.releases import publish_bundle, read_published, refresh_changed
-from locusweave.sinks.writers import BundleItem, write_by_position
+from locusweave.sinks.writers import BundleItem, refresh_partitions, write_by_position
 from locusweave.sources.delimited import read_delimited, read_partitioned, read_region
 from locusweave.sources.dialect import TSV
 from locusweave.sources.files import read_archive_lines
@@ -146,3 +146,10 @@ def test_archive_members_are_read_by_different_tasks(spark, tmp, mode):
     found = lines.collect()
     assert sorted((r["member"], r["line_no"], r["line"]) for r in found) == sorted((f"m{i}.txt", k + 1, f"{i} {k}") for i in range(6) for k in range(i * 50))
     assert len({r["task"] for r in found}) == (1 if mode == "w:gz" else 5)
+
+
+def test_refresh_spreads_what_one_task_has_read(spark, tmp):
+    rows = spark.range(0, 200_000, 1, 1).select(F.lit("2").alias("chromosome"), F.col("id").alias("start"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    refresh_partitions(rows, f"{tmp}/t", one_file=False)
+    sizes = [pq.ParquetFile(path).metadata.num_rows for path in glob.glob(f"{tmp}/t/chromosome=2/*.parquet")]
+    assert sum(sizes) == 200_000 and max(sizes) < 100_000
